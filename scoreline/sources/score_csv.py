@@ -7,6 +7,11 @@ file, the start of the file split it came from, and a position that grows by
 one per line within a scan task.  A small table of splits (first position and
 line count per file split) gives each split its offset within its file, and is
 joined back; a file larger than one split is numbered across all its splits.
+
+Hadoop's line reader drops a UTF-8 byte-order mark at the start of a file, but
+a header with a byte-order mark is not a good header.  A small probe reads the
+first three bytes of each file (one row per file, spread over tasks) and puts
+the mark back in front of line 1, so the line rules see the original text.
 """
 
 from __future__ import annotations
@@ -37,31 +42,40 @@ def number_text_lines(raw: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select("file", "_split", "_first",
                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    return tagged.join(splits, ["file", "_split"]).select(
+    marks = byte_order_marks(splits.where(F.col("_split") == 0).select("file"))
+    numbered = tagged.join(splits, ["file", "_split"]).select(
         "file",
         (F.col("_offset") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("int").alias("line_no"),
         "line",
-    )
+    ).join(marks, "file", "left")
+    restored = F.when((F.col("line_no") == 1) & F.coalesce(F.col("bom"), F.lit(False)),
+                      F.concat(F.lit(BOM_TEXT), F.col("line"))).otherwise(F.col("line"))
+    return numbered.select("file", "line_no", restored.alias("line"))
 
 
-class ScoreFileError(ValueError):
-    """A score folder with a bad header or an unparsable data line."""
+BOM_BYTES = b"\xef\xbb\xbf"
+BOM_TEXT = "\ufeff"
 
 
-def read_scores(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Read a folder of score files strictly: (case_id, score), one row per data line.
+def byte_order_marks(files: DataFrame) -> DataFrame:
+    """(file, bom): whether each file starts with a UTF-8 byte-order mark.
 
-    The whole read fails with ``ScoreFileError`` if any file's header is not
-    exactly ``case_id,score`` or any data line does not parse.  The check is one
-    aggregate over all lines, run before the rows are returned, so it cannot be
-    skipped by a later projection that reads only some columns.
+    Only the first three bytes of each file are read.  The probe is a nested
+    function so that it travels to the Python workers by value and needs only
+    pandas and pyarrow there.
     """
-    c = classify_lines(numbered_lines(spark, path))
-    problems = c.agg(
-        F.count(F.when(F.col("is_header") & ~F.col("header_ok"), F.lit(1))).alias("bad_headers"),
-        F.count(F.when(F.col("reason").isNotNull(), F.lit(1))).alias("bad_lines"),
-    ).first()
-    if problems.bad_headers or problems.bad_lines:
-        raise ScoreFileError(
-            f"{problems.bad_headers} bad header(s) and {problems.bad_lines} unparsable line(s) in {path}")
-    return c.where(F.col("is_data")).select("case_id", "score")
+    mark = BOM_BYTES
+
+    def probe(batches):
+        import pandas as pandas_
+        import pyarrow.fs as pafs
+
+        for pdf in batches:
+            flags = []
+            for uri in pdf["file"]:
+                fs, path = pafs.FileSystem.from_uri(uri)
+                with fs.open_input_stream(path) as stream:
+                    flags.append(stream.read(len(mark)) == mark)
+            yield pandas_.DataFrame({"file": pdf["file"], "bom": flags})
+
+    return files.mapInPandas(probe, "file string, bom boolean")
