@@ -10,6 +10,7 @@ from scoreline.operators.calibration import recalibrate
 from scoreline.operators.evaluation import binary_metrics
 from scoreline.operators.latest import pick_latest, valid_only
 from scoreline.operators.ranking import equal_count_bins
+from scoreline.operators.scoring import score_roster
 from scoreline.plans.params import latest_run
 from scoreline.plans.sql import LATEST_CTE, LINES_CTE, metrics_ctes
 from scoreline.sources.tables import Tables
@@ -131,3 +132,9 @@ SELECT b.team, rank() OVER (ORDER BY b.public_auc DESC NULLS LAST) AS rank,
 FROM best b JOIN counts c ON b.team = c.team"""
 
 
+
+
+def score_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """A calibrated score for every public and private case: the content of a submission."""
+    t = Tables(spark, folder)
+    return score_roster(valid_only(pick_latest(t.predictions)), t.outcomes, t.cases)
