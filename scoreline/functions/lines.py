@@ -106,16 +106,20 @@ def classify_lines(lines, line_no: str = "line_no", line: str = "line"):
     Adds ``text`` (line without trailing CR), ``is_header`` (line 1),
     ``header_ok``, ``is_data`` (a non-empty line after the header), ``reason``
     (why a data line fails, null if it parses), ``case_id`` and ``score``
-    (parsed values of data lines that parse).
+    (parsed values of data lines that parse).  Built as two projections so the
+    analyzer sees one plan node per stage rather than one per column.
     """
-    text = strip_cr(line)
-    out = lines.withColumn("text", text)
     is_header = F.col(line_no) == F.lit(1)
-    out = out.withColumn("is_header", is_header)
-    out = out.withColumn("header_ok", is_header & is_good_header("text"))
-    out = out.withColumn("is_data", ~is_header & ~is_empty("text"))
-    out = out.withColumn("reason", F.when(F.col("is_data"), bad_line_reason("text")))
-    parses = F.col("is_data") & F.col("reason").isNull()
-    out = out.withColumn("case_id", F.when(parses, parsed_case_id("text")))
-    out = out.withColumn("score", F.when(parses, parsed_score("text")))
-    return out
+    staged = lines.select("*", strip_cr(line).alias("text"), is_header.alias("is_header"))
+    text = F.col("text")
+    is_data = ~F.col("is_header") & ~is_empty(text)
+    reason = F.when(is_data, bad_line_reason(text))
+    parses = is_data & reason.isNull()
+    return staged.select(
+        "*",
+        (F.col("is_header") & is_good_header(text)).alias("header_ok"),
+        is_data.alias("is_data"),
+        reason.alias("reason"),
+        F.when(parses, parsed_case_id(text)).alias("case_id"),
+        F.when(parses, parsed_score(text)).alias("score"),
+    )

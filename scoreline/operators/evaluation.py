@@ -25,26 +25,31 @@ def binary_metrics(rows: DataFrame, by: Sequence[str], score: str = "score",
     """One row per group: n, positives, auc, log_loss, brier.
 
     auc is null when a group has no positives or no negatives.  log_loss clips
-    p to [1e-15, 1 - 1e-15].
+    p to [1e-15, 1 - 1e-15].  Every metric is a sum over distinct scores of
+    (positives, negatives) at that score, so the rows are read once and the
+    grouped pass works on the collapsed table.
     """
     by = list(by)
-    y = F.col(label).cast("double")
-    p = F.least(F.greatest(F.col(score), F.lit(CLIP)), F.lit(1.0 - CLIP))
-    loss = -(y * F.log(p) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - p))
-    base = rows.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.col(label)).cast("bigint").alias("positives"),
-        F.avg(loss).alias("log_loss"),
-        F.avg((F.col(score) - y) * (F.col(score) - y)).alias("brier"),
-    )
     distinct = rows.groupBy(*by, score).agg(
         F.sum(F.col(label)).cast("bigint").alias("pos"),
         (F.count(F.lit(1)) - F.sum(F.col(label))).cast("bigint").alias("neg"),
     )
     t = running_totals(distinct, by, [score], ["neg"])
-    credit = F.col("pos") * (F.col("neg_before") + F.lit(0.5) * F.col("neg"))
-    auc = t.groupBy(*by).agg(
-        F.sum(credit).alias("credit"), F.sum("pos").alias("p"), F.first("neg_total").alias("q"))
-    auc = auc.select(*by, F.when((F.col("p") > 0) & (F.col("q") > 0),
-                                 F.col("credit") / (F.col("p") * F.col("q"))).alias("auc"))
-    return base.join(auc, by, "left").select(*by, "n", "positives", "auc", "log_loss", "brier")
+    s = F.col(score)
+    p = F.least(F.greatest(s, F.lit(CLIP)), F.lit(1.0 - CLIP))
+    pos, neg = F.col("pos"), F.col("neg")
+    loss = pos * -F.log(p) + neg * -F.log(F.lit(1.0) - p)
+    brier = pos * (s - F.lit(1.0)) * (s - F.lit(1.0)) + neg * s * s
+    credit = pos * (F.col("neg_before") + F.lit(0.5) * neg)
+    sums = t.groupBy(*by).agg(
+        (F.sum(pos) + F.sum(neg)).alias("n"),
+        F.sum(pos).alias("positives"),
+        F.sum(loss).alias("loss"),
+        F.sum(brier).alias("sq"),
+        F.sum(credit).alias("credit"),
+    )
+    n, q = F.col("n"), F.col("n") - F.col("positives")
+    auc = F.when((F.col("positives") > 0) & (q > 0), F.col("credit") / (F.col("positives") * q))
+    return sums.select(
+        *by, n.cast("bigint").alias("n"), F.col("positives").cast("bigint").alias("positives"),
+        auc.alias("auc"), (F.col("loss") / n).alias("log_loss"), (F.col("sq") / n).alias("brier"))
