@@ -100,26 +100,41 @@ def bad_line_reason(text: str | Column) -> Column:
     )
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def classify_lines(lines, line_no: str = "line_no", line: str = "line"):
     """Add the per-line facts every submission job needs.
 
     Adds ``text`` (line without trailing CR), ``is_header`` (line 1),
     ``header_ok``, ``is_data`` (a non-empty line after the header), ``reason``
     (why a data line fails, null if it parses), ``case_id`` and ``score``
-    (parsed values of data lines that parse).  Built as two projections so the
-    analyzer sees one plan node per stage rather than one per column.
+    (parsed values of data lines that parse).  The same rules as the Column
+    functions above, written as SQL expressions so that each output column is
+    built with one call into the JVM.
     """
-    is_header = F.col(line_no) == F.lit(1)
-    staged = lines.select("*", strip_cr(line).alias("text"), is_header.alias("is_header"))
-    text = F.col("text")
-    is_data = ~F.col("is_header") & ~is_empty(text)
-    reason = F.when(is_data, bad_line_reason(text))
-    parses = is_data & reason.isNull()
-    return staged.select(
+    id_text = "substring_index(text, ',', 1)"
+    score_text = "substring_index(text, ',', -1)"
+    reason = (
+        "CASE WHEN length(text) - length(replace(text, ',', '')) <> 1 "
+        f"THEN {_sql_text(REASON_FIELD_COUNT)} "
+        f"WHEN NOT ({id_text} RLIKE {_sql_text(CASE_ID_PATTERN)}) "
+        f"OR try_cast({id_text} AS BIGINT) IS NULL THEN {_sql_text(REASON_BAD_CASE_ID)} "
+        f"WHEN NOT ({score_text} RLIKE {_sql_text(SCORE_PATTERN)}) THEN {_sql_text(REASON_BAD_SCORE)} END"
+    )
+    staged = lines.selectExpr(
+        "*", f"regexp_replace(`{line}`, '\\r$', '') AS text", f"`{line_no}` = 1 AS is_header")
+    staged = staged.selectExpr(
+        "*",
+        f"is_header AND coalesce(text = {_sql_text(HEADER)}, false) AS header_ok",
+        "NOT is_header AND text <> '' AS is_data",
+        f"CASE WHEN NOT is_header AND text <> '' THEN {reason} END AS reason",
+    )
+    parses = "is_data AND reason IS NULL"
+    return staged.selectExpr(
         "*",
-        (F.col("is_header") & is_good_header(text)).alias("header_ok"),
-        is_data.alias("is_data"),
-        reason.alias("reason"),
-        F.when(parses, parsed_case_id(text)).alias("case_id"),
-        F.when(parses, parsed_score(text)).alias("score"),
+        f"CASE WHEN {parses} THEN try_cast({id_text} AS BIGINT) END AS case_id",
+        f"CASE WHEN {parses} THEN CASE WHEN {score_text} = 'NaN' THEN double('NaN') "
+        f"WHEN {score_text} <> '' THEN try_cast({score_text} AS DOUBLE) END END AS score",
     )

@@ -69,13 +69,13 @@ def approx_quantiles(valid: DataFrame, probabilities: Sequence[float] = QUANTILE
     )
 
 
-def previous_run_pairs(valid: DataFrame, runs: DataFrame) -> DataFrame:
+def previous_run_pairs(run_ids: DataFrame, runs: DataFrame) -> DataFrame:
     """Each run with valid scores and the nearest earlier such run (by started_at, then id).
 
-    The window runs over one row per run, which the runs table bounds.
+    ``run_ids`` lists the runs that have valid scores.  The window runs over
+    one row per run, which the runs table bounds.
     """
-    with_scores = runs.select("run_id", "started_at").join(
-        valid.select("run_id").distinct(), "run_id", "left_semi")
+    with_scores = runs.select("run_id", "started_at").join(run_ids, "run_id", "left_semi")
     order = Window.orderBy(F.col("started_at"), F.col("run_id"))
     return with_scores.select(
         "run_id", F.lag("run_id").over(order).alias("prev_run_id")).where(
@@ -87,23 +87,26 @@ def ks_drift(valid: DataFrame, runs: DataFrame) -> DataFrame:
 
     Both empirical distribution functions are step functions that only change
     at observed scores, so the largest gap is found at the distinct scores of
-    the pair.  Each pair's scores are collapsed to one row per distinct score
-    with a count per side before the ordered pass.
+    the pair.  Scores are first collapsed to one row per (run, distinct score)
+    with a count; every run's collapsed scores then enter two pairs (as the
+    current and as the previous run), and the pair is part of the grouping key
+    of the ordered pass, so no join is needed after it.
     """
-    pairs = previous_run_pairs(valid, runs)
-    scores = valid.select("run_id", "score")
-    current = scores.join(pairs, "run_id").select(
-        F.col("run_id").alias("pair"), "score", F.lit(1).alias("a"), F.lit(0).alias("b"))
-    previous = scores.join(pairs.withColumnRenamed("run_id", "pair"),
-                           F.col("run_id") == F.col("prev_run_id")).select(
-        "pair", "score", F.lit(0).alias("a"), F.lit(1).alias("b"))
-    collapsed = current.unionByName(previous).groupBy("pair", "score").agg(
+    counts = valid.groupBy("run_id", "score").agg(F.count(F.lit(1)).alias("c"))
+    pairs = previous_run_pairs(counts.select("run_id").distinct(), runs)
+    current = counts.join(pairs, "run_id").select(
+        F.col("run_id").alias("pair"), "prev_run_id", "score",
+        F.col("c").alias("a"), F.lit(0).cast("bigint").alias("b"))
+    previous = counts.withColumnRenamed("run_id", "prev_run_id").join(pairs, "prev_run_id").select(
+        F.col("run_id").alias("pair"), "prev_run_id", "score",
+        F.lit(0).cast("bigint").alias("a"), F.col("c").alias("b"))
+    collapsed = current.unionByName(previous).groupBy("pair", "prev_run_id", "score").agg(
         F.sum("a").alias("a"), F.sum("b").alias("b"))
-    t = running_totals(collapsed, ["pair"], ["score"], ["a", "b"])
+    t = running_totals(collapsed, ["pair", "prev_run_id"], ["score"], ["a", "b"])
     gap = F.abs((F.col("a_before") + F.col("a")) / F.col("a_total")
                 - (F.col("b_before") + F.col("b")) / F.col("b_total"))
-    stats = t.groupBy("pair").agg(
-        F.max(gap).alias("ks"), F.first("a_total").alias("n"), F.first("b_total").alias("n_prev"))
-    return stats.join(pairs.withColumnRenamed("run_id", "pair"), "pair").select(
+    stats = t.groupBy("pair", "prev_run_id").agg(
+        F.max(gap).alias("ks"), F.max("a_total").alias("n"), F.max("b_total").alias("n_prev"))
+    return stats.select(
         F.col("pair").alias("run_id"), "prev_run_id",
         F.col("n").cast("bigint").alias("n"), F.col("n_prev").cast("bigint").alias("n_prev"), "ks")
