@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreline.operators.latest import pick_latest, merge_latest
+from scoreline.operators.latest import pick_latest
 from scoreline.operators.submissions import roster
 from scoreline.plans.params import LATEST_RUN_SQL, latest_run
 from scoreline.plans.sql import LATEST_CTE
 from scoreline.session import fresh_folder
 from scoreline.sinks.score_csv import export_version
-from scoreline.sinks.versioned import read_current, write_version
+from scoreline.sinks import score_store
 from scoreline.sources.score_csv import read_scores
 from scoreline.sources.tables import Tables
 
@@ -48,13 +48,6 @@ def merge_cutoff(predictions: DataFrame):
     return bounds.lo + (bounds.hi - bounds.lo) * MERGE_CUTOFF_SHARE
 
 
-def merge_into_store(spark: SparkSession, store: str, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of prediction rows into the stored current-score table at ``store``."""
-    merged = merge_latest(read_current(spark, store), batch)
-    write_version(merged, store)
-    return read_current(spark, store)
-
-
 def merge_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Store current scores as of a cutoff, then merge in every row that arrived after it."""
     t = Tables(spark, folder)
@@ -62,8 +55,9 @@ def merge_scores(spark: SparkSession, folder: str) -> DataFrame:
     store = fresh_folder(spark, "current-scores")
     before = t.predictions.where(F.col("ingested_at") <= F.lit(cutoff))
     after = t.predictions.where(F.col("ingested_at") > F.lit(cutoff))
-    write_version(pick_latest(before).drop("n_rows"), store)
-    return merge_into_store(spark, store, after)
+    score_store.create(pick_latest(before).drop("n_rows"), store)
+    score_store.merge(after, store)
+    return score_store.read(spark, store)
 
 
 MERGED_SCORES_SQL = f"""

@@ -15,7 +15,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v(\d{8})$")
+_VERSION = re.compile(r"^v(\d{8})(-[a-z]+)?$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -24,7 +24,7 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
+def _versions(spark: SparkSession, root: str) -> list[tuple[int, bool, str]]:
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
@@ -33,17 +33,22 @@ def _versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
         m = _VERSION.match(status.getPath().getName())
         if m and status.isDirectory():
             done = fs.exists(status.getPath().suffix("/_SUCCESS"))
-            found.append((int(m.group(1)), bool(done)))
+            found.append((int(m.group(1)), bool(done), status.getPath().getName()))
     return sorted(found)
 
 
+def committed_versions(spark: SparkSession, root: str) -> list[tuple[str, str]]:
+    """(path, folder name) of every committed version, oldest first."""
+    return [(f"{root.rstrip('/')}/{name}", name) for _, done, name in _versions(spark, root) if done]
+
+
 def current_version_path(spark: SparkSession, root: str) -> str | None:
-    committed = [v for v, done in _versions(spark, root) if done]
-    return f"{root.rstrip('/')}/v{committed[-1]:08d}" if committed else None
+    committed = committed_versions(spark, root)
+    return committed[-1][0] if committed else None
 
 
 def next_version_path(spark: SparkSession, root: str) -> str:
-    taken = [v for v, _ in _versions(spark, root)]
+    taken = [v for v, _, _ in _versions(spark, root)]
     return f"{root.rstrip('/')}/v{(max(taken) + 1 if taken else 1):08d}"
 
 

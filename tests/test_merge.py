@@ -4,8 +4,8 @@ import datetime as dt
 import os
 
 from scoreline.operators.latest import merge_latest, pick_latest
-from scoreline.plans.exports import merge_into_store
-from scoreline.sinks.versioned import current_version_path, read_current, write_version
+from scoreline.sinks import score_store
+from scoreline.sinks.versioned import current_version_path
 
 SCHEMA = "run_id long, case_id long, score double, scored_at timestamp_ntz, ingested_at timestamp_ntz"
 T0 = dt.datetime(2026, 3, 1)
@@ -41,17 +41,24 @@ def test_merge_equals_latest_for_every_cutoff(spark):
         assert _key(again.collect()) == want
 
 
-def test_store_versions_and_uncommitted_attempt(spark, scratch):
+def test_store_merges_deltas_and_ignores_uncommitted_attempt(spark, scratch):
     df = spark.createDataFrame(_rows(), SCHEMA)
+    want = _key(pick_latest(df).drop("n_rows").collect())
     before = df.where(df.ingested_at <= _t(3))
-    after = df.where(df.ingested_at > _t(3))
-    write_version(pick_latest(before).drop("n_rows"), scratch)
-    first = _key(read_current(spark, scratch).collect())
+    middle = df.where((df.ingested_at > _t(3)) & (df.ingested_at <= _t(40)))
+    after = df.where(df.ingested_at > _t(40))
+    score_store.create(pick_latest(before).drop("n_rows"), scratch)
+    first = _key(score_store.read(spark, scratch).collect())
     # an attempt stopped midway: a version folder that never got its success marker
-    stopped = current_version_path(spark, scratch).replace("v00000001", "v00000002")
+    stopped = current_version_path(spark, scratch).replace("v00000001-base", "v00000002-delta")
     os.makedirs(stopped[len("file:"):] if stopped.startswith("file:") else stopped)
-    assert _key(read_current(spark, scratch).collect()) == first
-    merged = _key(merge_into_store(spark, scratch, after).collect())
-    assert merged == _key(pick_latest(df).drop("n_rows").collect())
-    assert current_version_path(spark, scratch).endswith("v00000003")
-    assert _key(merge_into_store(spark, scratch, after).collect()) == merged
+    assert _key(score_store.read(spark, scratch).collect()) == first
+    score_store.merge(middle, scratch)
+    score_store.merge(after, scratch)
+    assert current_version_path(spark, scratch).endswith("v00000004-delta")
+    assert _key(score_store.read(spark, scratch).collect()) == want
+    score_store.merge(after, scratch)
+    assert _key(score_store.read(spark, scratch).collect()) == want
+    score_store.compact(spark, scratch)
+    assert current_version_path(spark, scratch).endswith("-base")
+    assert _key(score_store.read(spark, scratch).collect()) == want
