@@ -13,6 +13,7 @@ from scoreline.operators.ranking import equal_count_bins
 from scoreline.operators.scoring import score_roster
 from scoreline.plans.params import latest_run
 from scoreline.plans.sql import LATEST_CTE, LINES_CTE, metrics_ctes
+from scoreline.session import shared_root
 from scoreline.sources.tables import Tables
 
 CALIBRATION_BINS = 10
@@ -65,15 +66,25 @@ def recalibrate_scores(spark: SparkSession, folder: str) -> DataFrame:
     return recalibrate(valid, t.outcomes, t.cases, latest_run(t.runs))
 
 
+def audited_once(t: Tables) -> DataFrame:
+    """The per-upload audit (one row per upload), checkpointed because several
+    branches of a query read it and it is small."""
+    shared_root(t.spark)
+    return sub_ops.audit(t.submission_lines, t.cases).checkpoint(eager=True)
+
+
+def submission_metrics(t: Tables, audited: DataFrame) -> DataFrame:
+    rows = sub_ops.accepted_rows(t.submission_lines, audited).select(
+        "submission_id", "case_id", "score")
+    labelled = rows.join(sub_ops.roster(t.cases).select("case_id", "split"), "case_id").join(
+        t.outcomes.select("case_id", "outcome"), "case_id")
+    return binary_metrics(labelled, ["submission_id", "split"])
+
+
 def evaluate_submissions(spark: SparkSession, folder: str) -> DataFrame:
     """Per accepted upload and split: AUC, log loss and Brier score against outcomes."""
     t = Tables(spark, folder)
-    lines, cases = t.submission_lines, t.cases
-    audited = sub_ops.audit(lines, cases)
-    rows = sub_ops.accepted_rows(lines, audited).select("submission_id", "case_id", "score")
-    labelled = rows.join(sub_ops.roster(cases).select("case_id", "split"), "case_id").join(
-        t.outcomes.select("case_id", "outcome"), "case_id")
-    return binary_metrics(labelled, ["submission_id", "split"])
+    return submission_metrics(t, sub_ops.audit(t.submission_lines, t.cases))
 
 
 SUBMISSION_LABELLED_CTE = f"""{LINES_CTE},
@@ -93,13 +104,8 @@ SUBMISSION_METRICS_SQL = (
 def leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Teams ranked by the best public AUC of their accepted uploads."""
     t = Tables(spark, folder)
-    lines, cases = t.submission_lines, t.cases
-    audited = sub_ops.audit(lines, cases)
-    rows = sub_ops.accepted_rows(lines, audited).select("submission_id", "case_id", "score")
-    labelled = rows.join(sub_ops.roster(cases).select("case_id", "split"), "case_id").join(
-        t.outcomes.select("case_id", "outcome"), "case_id")
-    evaluated = binary_metrics(labelled, ["submission_id", "split"])
-    return sub_ops.leaderboard(t.submissions, audited, evaluated)
+    audited = audited_once(t)
+    return sub_ops.leaderboard(t.submissions, audited, submission_metrics(t, audited))
 
 
 LEADERBOARD_SQL = f"""
