@@ -43,6 +43,14 @@ def _names(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def range_slices(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
+                 slices: int | None = None) -> DataFrame:
+    """``df`` range-partitioned on (by, order) with each row's slice number in ``_slice``."""
+    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *[F.col(c) for c in by], *_names(order)).withColumn(
+        SLICE, F.spark_partition_id())
+
+
 def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
                    sums: Sequence[str], slices: int | None = None) -> DataFrame:
     """Add ``<c>_before`` and ``<c>_total`` for every column ``c`` in ``sums``.
@@ -53,11 +61,9 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[str | Colum
     sort expressions such as ``F.col("score").desc()``.
     """
     spark = df.sparkSession
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     by = list(by)
     order_cols = _names(order)
-    ranged = df.repartitionByRange(n, *[F.col(c) for c in by], *order_cols).withColumn(
-        SLICE, F.spark_partition_id())
+    ranged = range_slices(df, by, order_cols, slices)
 
     inside = Window.partitionBy(*by, SLICE).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, -1)

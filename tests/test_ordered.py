@@ -35,3 +35,35 @@ def test_descending_order(spark):
     out = running_totals(df, ["g"], [F.col("s").desc()], ["c"]).collect()
     for r in out:
         assert r.c_before == 99 - int(r.s)
+
+
+def test_hot_group_is_spread_over_slices(spark):
+    from scoreline.operators.ordered import range_slices
+
+    # half of all rows belong to one group, as a hot run would
+    df = spark.range(0, 40000).selectExpr(
+        "CASE WHEN id % 2 = 0 THEN 1 ELSE id % 50 + 2 END AS g", "rand(5) AS s", "id AS k")
+    sizes = [r["count"] for r in range_slices(df, ["g"], ["s", "k"], 16).groupBy("_slice").count().collect()]
+    assert len(sizes) == 16
+    assert max(sizes) <= 2 * (40000 / 16)
+    hot = range_slices(df, ["g"], ["s", "k"], 16).where("g = 1").select("_slice").distinct().count()
+    assert hot >= 6
+
+
+def test_running_totals_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    row = st.tuples(st.integers(0, 3), st.integers(-5, 5), st.integers(0, 3))
+
+    @settings(max_examples=8, deadline=None)
+    @given(st.lists(row, min_size=1, max_size=60, unique_by=lambda r: (r[0], r[1])))
+    def check(rows):
+        df = spark.createDataFrame(rows, "g long, s long, w long")
+        got = {(r.g, r.s): (r.w_before, r.w_total) for r in running_totals(df, ["g"], ["s"], ["w"], 4).collect()}
+        for g, s, _ in rows:
+            before = sum(w for gg, ss, w in rows if gg == g and ss < s)
+            total = sum(w for gg, _, w in rows if gg == g)
+            assert got[(g, s)] == (before, total)
+
+    check()
