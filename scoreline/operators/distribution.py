@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from scoreline.functions.scores import count_if, is_valid_score
 from scoreline.operators.ordered import running_totals
+from scoreline.session import shared_root
 
 QUANTILE_PROBABILITIES = (0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99)
 
@@ -88,11 +89,14 @@ def ks_drift(valid: DataFrame, runs: DataFrame) -> DataFrame:
     Both empirical distribution functions are step functions that only change
     at observed scores, so the largest gap is found at the distinct scores of
     the pair.  Scores are first collapsed to one row per (run, distinct score)
-    with a count; every run's collapsed scores then enter two pairs (as the
+    with a count, checkpointed once because three branches read it (the
+    current-score pick over raw rows then runs once); every run's collapsed
+    scores then enter two pairs (as the
     current and as the previous run), and the pair is part of the grouping key
     of the ordered pass, so no join is needed after it.
     """
-    counts = valid.groupBy("run_id", "score").agg(F.count(F.lit(1)).alias("c"))
+    shared_root(valid.sparkSession)
+    counts = valid.groupBy("run_id", "score").agg(F.count(F.lit(1)).alias("c")).checkpoint(eager=True)
     pairs = previous_run_pairs(counts.select("run_id").distinct(), runs)
     current = counts.join(pairs, "run_id").select(
         F.col("run_id").alias("pair"), "prev_run_id", "score",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreline.operators.ordered import running_totals
+from scoreline.session import shared_root
 
 
 def rank_within_run(valid: DataFrame) -> DataFrame:
@@ -13,8 +14,12 @@ def rank_within_run(valid: DataFrame) -> DataFrame:
 
     Equal scores share a rank.  Scores are collapsed to one row per distinct
     (run, score) with a count, ranked with skew-safe running totals, and the
-    ranks are joined back to the cases on (run_id, score).
+    ranks are joined back to the cases on (run_id, score).  The (run, case,
+    score) rows are checkpointed first because both the collapse and the join
+    read them; the upstream pick of current scores then runs once.
     """
+    shared_root(valid.sparkSession)
+    valid = valid.select("run_id", "case_id", "score").checkpoint(eager=True)
     distinct = valid.groupBy("run_id", "score").agg(F.count(F.lit(1)).alias("c"))
     t = running_totals(distinct, ["run_id"], ["score"], ["c"])
     n = F.col("c_total")
