@@ -17,6 +17,8 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoreline.session import shared_root
+
 
 def fit_step_map(train: DataFrame):
     """Fit on (score, outcome) rows; returns (boundaries, values) of the step map, or None."""
@@ -57,7 +59,9 @@ def apply_step_map(rows: DataFrame, boundaries: list[float], values: list[float]
 
 def recalibrate(valid: DataFrame, outcomes: DataFrame, cases: DataFrame, run_id: int) -> DataFrame:
     """Train on the run's train cases with outcomes; score its public and private cases."""
-    run = valid.where(F.col("run_id") == F.lit(run_id)).select("case_id", "score")
+    # The run's rows feed both the fit and the scoring pass: read them once.
+    shared_root(valid.sparkSession)
+    run = valid.where(F.col("run_id") == F.lit(run_id)).select("case_id", "score").checkpoint(eager=True)
     split = cases.select("case_id", "split")
     train = run.join(split.where(F.col("split") == "train"), "case_id").join(
         outcomes.select("case_id", "outcome"), "case_id")

@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from scoreline.operators.calibration import apply_step_map, fit_step_map
 from scoreline.operators.compare import blend
 from scoreline.operators.submissions import roster
+from scoreline.session import shared_root
 
 
 def score_roster(valid: DataFrame, outcomes: DataFrame, cases: DataFrame) -> DataFrame:
-    blended = blend(valid).select("case_id", F.col("blended").alias("score"))
+    # One row per case, read by the fit, the base rate and the scoring pass.
+    shared_root(valid.sparkSession)
+    blended = blend(valid).select("case_id", F.col("blended").alias("score")).checkpoint(eager=True)
     train = (blended.join(cases.where(F.col("split") == "train").select("case_id"), "case_id")
              .join(outcomes.select("case_id", "outcome"), "case_id"))
     base_rate = (cases.where(F.col("split") == "train").select("case_id")
