@@ -67,13 +67,16 @@ def byte_order_marks(files: DataFrame) -> DataFrame:
     mark = BOM_BYTES
 
     def probe(batches):
+        from urllib.parse import quote
+
         import pandas as pandas_
         import pyarrow.fs as pafs
 
         for pdf in batches:
             flags = []
             for uri in pdf["file"]:
-                fs, path = pafs.FileSystem.from_uri(uri)
+                # Spark escapes spaces but not other non-ASCII characters in file URIs.
+                fs, path = pafs.FileSystem.from_uri(quote(uri, safe=":/%=?&#@+,;~!$'()*[]"))
                 with fs.open_input_stream(path) as stream:
                     flags.append(stream.read(len(mark)) == mark)
             yield pandas_.DataFrame({"file": pdf["file"], "bom": flags})

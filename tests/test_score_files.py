@@ -92,3 +92,12 @@ def test_line_numbers_span_file_splits(spark, scratch):
     for r in rows:
         expect = "case_id,score" if r.line_no == 1 else f"{r.line_no - 1},0.{(r.line_no - 1) % 10}"
         assert r.line == expect
+
+
+def test_paths_with_spaces_and_non_ascii_names(spark, scratch):
+    folder = f"{scratch}/sub dir é"
+    _write_text(folder, "a b.csv", b"case_id,score\r\n1,0.5\r\n")
+    assert [(r.case_id, r.score) for r in read_scores(spark, folder).collect()] == [(1, 0.5)]
+    _write_text(folder, "c%20d.csv", b"\xef\xbb\xbfcase_id,score\r\n2,0.5\r\n")
+    with pytest.raises(ScoreFileError):
+        read_scores(spark, folder)
