@@ -8,25 +8,36 @@ is spread over many tasks rather than gathered into one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreline.functions.scores import count_if, is_out_of_range, is_valid_score
 
 
-def audit_rows(predictions: DataFrame, lo: float = 0.0, hi: float = 1.0) -> DataFrame:
-    """One row per run: n_rows, null_ids, duplicate_ids, null_scores, out_of_range.
+def audit_score_table(df: DataFrame, lo: float = 0.0, hi: float = 1.0,
+                      by: Sequence[str] = ()) -> DataFrame:
+    """Audit a (case_id, score) table: n_rows, null_ids, duplicate_ids, null_scores, out_of_range.
 
-    duplicate_ids counts non-null ids beyond the first per distinct id, so both
-    rescoring and exact repeats count.  Nothing is dropped or fixed.
+    One row for the whole table, or one per group of ``by``.  duplicate_ids
+    counts non-null ids beyond the first per distinct id; out_of_range counts
+    non-null scores that are NaN or outside [lo, hi].  It reports instead of
+    rejecting: nothing is dropped or fixed.
     """
-    return predictions.groupBy("run_id").agg(
+    aggs = [
         F.count(F.lit(1)).alias("n_rows"),
         count_if(F.col("case_id").isNull()).alias("null_ids"),
         (F.count("case_id") - F.count_distinct("case_id")).alias("duplicate_ids"),
         count_if(F.col("score").isNull()).alias("null_scores"),
         count_if(is_out_of_range("score", lo, hi)).alias("out_of_range"),
-    )
+    ]
+    return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
+
+
+def audit_rows(predictions: DataFrame, lo: float = 0.0, hi: float = 1.0) -> DataFrame:
+    """Per run of raw prediction rows: the score-table audit, rescoring and repeats included."""
+    return audit_score_table(predictions, lo, hi, ["run_id"])
 
 
 def distinct_cases_estimate(predictions: DataFrame, rsd: float = 0.01) -> DataFrame:
