@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreline.functions.lines import classify_lines
+from scoreline.session import shared_root
 
 
 def numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -29,8 +30,18 @@ def numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return number_text_lines(raw)
 
 
+BROADCAST_SPLITS = 500_000
+
+
 def number_text_lines(raw: DataFrame) -> DataFrame:
-    """Number the lines of a text-source DataFrame (column ``value``) within their files."""
+    """Number the lines of a text-source DataFrame (column ``value``) within their files.
+
+    The per-split table (one row per file split) is checkpointed, so the text
+    is scanned once to build it and once to number the lines, and a scan
+    always produces the same positions.  It is counted and broadcast when it
+    has at most ``BROADCAST_SPLITS`` rows, so the lines themselves are never
+    shuffled; beyond that, Spark joins it the usual way.
+    """
     tagged = raw.select(
         F.input_file_name().alias("file"),
         F.input_file_block_start().alias("_split"),
@@ -42,7 +53,11 @@ def number_text_lines(raw: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select("file", "_split", "_first",
                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    shared_root(raw.sparkSession)
+    splits = splits.checkpoint(eager=True)
     marks = byte_order_marks(splits.where(F.col("_split") == 0).select("file"))
+    if splits.count() <= BROADCAST_SPLITS:
+        splits, marks = F.broadcast(splits), F.broadcast(marks)
     numbered = tagged.join(splits, ["file", "_split"]).select(
         "file",
         (F.col("_offset") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("int").alias("line_no"),
