@@ -4,8 +4,8 @@ Uploads arrive as lines: (submission_id, file_name, line_no, line).  The line
 rules of ``functions.lines`` decide headers and parsing; everything else is
 grouped aggregation.  File-level facts (is the header good?) reach the data
 lines through a join on (submission_id, file_name) with the one-row-per-file
-table, which Spark's adaptive execution broadcasts when it is small and splits
-when one file is very large; no file is ever gathered into a single task.
+table, broadcast after counting it (``operators.sizing``), so the lines are not
+shuffled for it; no file is ever gathered into a single task.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from scoreline.functions.lines import REASON_BAD_HEADER, classify_lines, ends_in_cr
 from scoreline.functions.scores import count_if, is_out_of_range
+from scoreline.operators.sizing import broadcast_if_small
 
 FILE = ("submission_id", "file_name")
 ROSTER_SPLITS = ("public", "private")
@@ -46,7 +47,7 @@ def parsed_rows(lines: DataFrame) -> DataFrame:
     Columns: submission_id, file_name, line_no, case_id, score.
     """
     c = classify_lines(lines)
-    good_files = c.where(F.col("header_ok")).select(*FILE)
+    good_files = broadcast_if_small(c.where(F.col("header_ok")).select(*FILE))
     data = c.where(F.col("is_data") & F.col("reason").isNull())
     return data.join(good_files, list(FILE), "left_semi").select(
         *FILE, "line_no", "case_id", "score")
@@ -109,7 +110,7 @@ def audit(lines: DataFrame, cases: DataFrame) -> DataFrame:
 
 def accepted_rows(lines: DataFrame, audited: DataFrame) -> DataFrame:
     """Parsed rows of accepted submissions only."""
-    ok = audited.where(F.col("accepted")).select("submission_id")
+    ok = broadcast_if_small(audited.where(F.col("accepted")).select("submission_id"))
     return parsed_rows(lines).join(ok, "submission_id", "left_semi")
 
 

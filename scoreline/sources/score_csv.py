@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreline.functions.lines import classify_lines
-from scoreline.session import shared_root
+from scoreline.operators.sizing import broadcast_if_small
 
 
 def numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -53,11 +53,9 @@ def number_text_lines(raw: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select("file", "_split", "_first",
                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    shared_root(raw.sparkSession)
-    splits = splits.checkpoint(eager=True)
-    marks = byte_order_marks(splits.where(F.col("_split") == 0).select("file"))
-    if splits.count() <= BROADCAST_SPLITS:
-        splits, marks = F.broadcast(splits), F.broadcast(marks)
+    splits = broadcast_if_small(splits, BROADCAST_SPLITS)
+    marks = broadcast_if_small(
+        byte_order_marks(splits.where(F.col("_split") == 0).select("file")), BROADCAST_SPLITS)
     numbered = tagged.join(splits, ["file", "_split"]).select(
         "file",
         (F.col("_offset") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("int").alias("line_no"),
