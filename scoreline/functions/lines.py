@@ -12,13 +12,16 @@ header are skipped.  A data line parses if it is exactly ``I,S`` where
   optionally ``e``/``E``, an optional sign and digits; it is read as the
   nearest double.
 
-Everything here is a Catalyst expression (regular expressions and casts), so
-the rules run inside the scan's codegen stage with no Python per line.
+Each rule is written once, as a Spark SQL expression over the column ``text``
+(the line without its trailing carriage return).  The rules are Catalyst
+expressions (regular expressions and casts), so they run inside the scan's
+codegen stage with no Python per line, and each output column is built with
+a single call into the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HEADER = "case_id,score"
@@ -34,107 +37,71 @@ REASON_BAD_CASE_ID = "bad_case_id"
 REASON_BAD_SCORE = "bad_score"
 
 
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def strip_cr(line: str | Column = "line") -> Column:
-    """The line without one trailing carriage return."""
-    return F.regexp_replace(_col(line), "\r$", "")
-
-
-def ends_in_cr(line: str | Column = "line") -> Column:
-    return F.endswith(_col(line), F.lit("\r"))
-
-
-def is_good_header(text: str | Column) -> Column:
-    """``text`` is a header line with its carriage return removed."""
-    return F.coalesce(_col(text) == F.lit(HEADER), F.lit(False))
-
-
-def is_empty(text: str | Column) -> Column:
-    return _col(text) == F.lit("")
-
-
-def comma_count(text: str | Column) -> Column:
-    t = _col(text)
-    return F.length(t) - F.length(F.regexp_replace(t, ",", ""))
-
-
-def id_field(text: str | Column) -> Column:
-    return F.substring_index(_col(text), ",", 1)
-
-
-def score_field(text: str | Column) -> Column:
-    return F.substring_index(_col(text), ",", -1)
-
-
-def parsed_case_id(text: str | Column) -> Column:
-    """The id of a data line, or null when the id field is not a valid 64-bit integer."""
-    field = id_field(text)
-    return F.when(field.rlike(CASE_ID_PATTERN), field.try_cast("bigint"))
+def _sql_text(value: str) -> str:
+    """A Spark SQL string literal holding ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def score_field_ok(text: str | Column) -> Column:
-    return score_field(text).rlike(SCORE_PATTERN)
+ID_FIELD_SQL = "substring_index(text, ',', 1)"
+SCORE_FIELD_SQL = "substring_index(text, ',', -1)"
+# Why a non-empty data line does not parse; null when it parses.
+REASON_SQL = (
+    "CASE WHEN length(text) - length(replace(text, ',', '')) <> 1 "
+    f"THEN {_sql_text(REASON_FIELD_COUNT)} "
+    f"WHEN NOT ({ID_FIELD_SQL} RLIKE {_sql_text(CASE_ID_PATTERN)}) "
+    f"OR try_cast({ID_FIELD_SQL} AS BIGINT) IS NULL THEN {_sql_text(REASON_BAD_CASE_ID)} "
+    f"WHEN NOT ({SCORE_FIELD_SQL} RLIKE {_sql_text(SCORE_PATTERN)}) "
+    f"THEN {_sql_text(REASON_BAD_SCORE)} END"
+)
+# Parsed values of a data line that parses.
+CASE_ID_SQL = f"try_cast({ID_FIELD_SQL} AS BIGINT)"
+SCORE_SQL = (f"CASE WHEN {SCORE_FIELD_SQL} = 'NaN' THEN double('NaN') "
+             f"WHEN {SCORE_FIELD_SQL} <> '' THEN try_cast({SCORE_FIELD_SQL} AS DOUBLE) END")
+TEXT_SQL = "regexp_replace({line}, '\\r$', '')"
 
 
-def parsed_score(text: str | Column) -> Column:
-    """The score of a data line that parses; null for an empty score field."""
-    field = score_field(text)
-    return F.when(field == F.lit("NaN"), F.lit(float("nan"))).when(
-        field != F.lit(""), field.try_cast("double"))
+def ends_in_cr(line: str = "line") -> Column:
+    return F.endswith(F.col(line), F.lit("\r"))
 
 
-def bad_line_reason(text: str | Column) -> Column:
-    """Why a data line does not parse, or null when it parses.
+def bad_line_reason() -> Column:
+    """Why the data line in column ``text`` does not parse, or null when it parses.
 
     ``field_count`` when the line does not hold exactly one comma, else
     ``bad_case_id`` when the id field is not a valid id, else ``bad_score``.
     """
-    t = _col(text)
-    return (
-        F.when(comma_count(t) != 1, F.lit(REASON_FIELD_COUNT))
-        .when(parsed_case_id(t).isNull(), F.lit(REASON_BAD_CASE_ID))
-        .when(~score_field_ok(t), F.lit(REASON_BAD_SCORE))
-    )
+    return F.expr(REASON_SQL)
 
 
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def parsed_case_id() -> Column:
+    """The id of the parsing data line in column ``text``."""
+    return F.expr(CASE_ID_SQL)
 
 
-def classify_lines(lines, line_no: str = "line_no", line: str = "line"):
+def parsed_score() -> Column:
+    """The score of the parsing data line in column ``text`` (null when empty)."""
+    return F.expr(SCORE_SQL)
+
+
+def classify_lines(lines: DataFrame, line_no: str = "line_no", line: str = "line") -> DataFrame:
     """Add the per-line facts every submission job needs.
 
     Adds ``text`` (line without trailing CR), ``is_header`` (line 1),
     ``header_ok``, ``is_data`` (a non-empty line after the header), ``reason``
     (why a data line fails, null if it parses), ``case_id`` and ``score``
-    (parsed values of data lines that parse).  The same rules as the Column
-    functions above, written as SQL expressions so that each output column is
-    built with one call into the JVM.
+    (parsed values of data lines that parse).
     """
-    id_text = "substring_index(text, ',', 1)"
-    score_text = "substring_index(text, ',', -1)"
-    reason = (
-        "CASE WHEN length(text) - length(replace(text, ',', '')) <> 1 "
-        f"THEN {_sql_text(REASON_FIELD_COUNT)} "
-        f"WHEN NOT ({id_text} RLIKE {_sql_text(CASE_ID_PATTERN)}) "
-        f"OR try_cast({id_text} AS BIGINT) IS NULL THEN {_sql_text(REASON_BAD_CASE_ID)} "
-        f"WHEN NOT ({score_text} RLIKE {_sql_text(SCORE_PATTERN)}) THEN {_sql_text(REASON_BAD_SCORE)} END"
-    )
     staged = lines.selectExpr(
-        "*", f"regexp_replace(`{line}`, '\\r$', '') AS text", f"`{line_no}` = 1 AS is_header")
+        "*", f"{TEXT_SQL.format(line=f'`{line}`')} AS text", f"`{line_no}` = 1 AS is_header")
     staged = staged.selectExpr(
         "*",
         f"is_header AND coalesce(text = {_sql_text(HEADER)}, false) AS header_ok",
         "NOT is_header AND text <> '' AS is_data",
-        f"CASE WHEN NOT is_header AND text <> '' THEN {reason} END AS reason",
+        f"CASE WHEN NOT is_header AND text <> '' THEN {REASON_SQL} END AS reason",
     )
     parses = "is_data AND reason IS NULL"
     return staged.selectExpr(
         "*",
-        f"CASE WHEN {parses} THEN try_cast({id_text} AS BIGINT) END AS case_id",
-        f"CASE WHEN {parses} THEN CASE WHEN {score_text} = 'NaN' THEN double('NaN') "
-        f"WHEN {score_text} <> '' THEN try_cast({score_text} AS DOUBLE) END END AS score",
+        f"CASE WHEN {parses} THEN {CASE_ID_SQL} END AS case_id",
+        f"CASE WHEN {parses} THEN {SCORE_SQL} END AS score",
     )

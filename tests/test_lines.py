@@ -55,3 +55,15 @@ def test_empty_lines_are_not_data(spark):
                                "line_no int, line string")
     out = classify_lines(df).where(F.col("is_data")).collect()
     assert [r.line_no for r in out] == [4]
+
+
+def test_column_helpers_agree_with_classification(spark):
+    from scoreline.functions.lines import bad_line_reason, parsed_case_id, parsed_score
+
+    # made-up data lines
+    df = spark.createDataFrame([("1,0.5",), ("1,abc",), ("x,1",), ("1,2,3",), ("7,",)], "text string")
+    got = df.select("text", bad_line_reason().alias("r"), parsed_case_id().alias("c"),
+                    parsed_score().alias("s")).collect()
+    assert [(r.r, r.c if r.r is None else None) for r in got] == [
+        (None, 1), ("bad_score", None), ("bad_case_id", None), ("field_count", None), (None, 7)]
+    assert got[0].s == 0.5 and got[4].s is None
