@@ -9,7 +9,6 @@ no checkpoint folder was configured.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,4 +60,4 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 def table_path(folder: str, name: str) -> str:
     """Path of a named Parquet table inside a data folder."""
-    return os.path.join(folder, f"{name}.parquet") if "://" not in folder else f"{folder.rstrip('/')}/{name}.parquet"
+    return f"{folder.rstrip('/')}/{name}.parquet"
