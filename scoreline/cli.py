@@ -33,6 +33,7 @@ QUERIES = {
     "case_score_history": runs.case_score_history,
     "run_coverage": runs.run_coverage,
     "score_drift": runs.score_drift,
+    "arrival_delays": runs.arrival_delays,
     "evaluate_runs": evaluation.evaluate_runs,
     "calibration_bins": evaluation.calibration_bins,
     "recalibrate_scores": evaluation.recalibrate_scores,

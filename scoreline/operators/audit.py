@@ -77,3 +77,22 @@ def coverage(latest: DataFrame, predictions: DataFrame, cases: DataFrame, runs:
         F.coalesce(F.col("unknown_ids"), F.lit(0)).cast("bigint").alias("unknown_ids"),
         F.coalesce(F.col("null_id_rows"), F.lit(0)).cast("bigint").alias("null_id_rows"),
     )
+
+
+def arrival_delays(predictions: DataFrame, late_after_seconds: int = 7200) -> DataFrame:
+    """Per run: how long rows took to arrive after they were scored.
+
+    n_rows; late_rows (arrived more than ``late_after_seconds`` after scoring);
+    early_rows (ingested before scored, a clock or pipeline fault);
+    mean_delay_s and max_delay_s (ingested_at - scored_at in seconds).  Plain
+    grouped aggregates, combined map-side.
+    """
+    # Wall-clock difference of the two zone-less timestamps, independent of the session zone.
+    delay = F.expr("timestampdiff(MICROSECOND, scored_at, ingested_at)") / F.lit(1_000_000.0)
+    return predictions.select("run_id", delay.alias("d")).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        count_if(F.col("d") > F.lit(float(late_after_seconds))).alias("late_rows"),
+        count_if(F.col("d") < F.lit(0.0)).alias("early_rows"),
+        F.avg("d").alias("mean_delay_s"),
+        F.max("d").alias("max_delay_s"),
+    )

@@ -240,3 +240,17 @@ SELECT c.pair AS run_id, p.prev_run_id, max(na) AS n, max(nb) AS n_prev,
        max(abs(ca / na - cb / nb)) AS ks
 FROM cdf c JOIN pairs p ON c.pair = p.run_id
 GROUP BY c.pair, p.prev_run_id"""
+
+
+def arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: rows, rows arriving over two hours after scoring, and arrival delays."""
+    return audit_ops.arrival_delays(Tables(spark, folder).predictions, 7200)
+
+
+ARRIVAL_DELAYS_SQL = """
+WITH d AS (
+    SELECT run_id, (epoch_us(ingested_at) - epoch_us(scored_at)) / 1000000.0 AS d FROM predictions
+)
+SELECT run_id, count(*) AS n_rows, count(*) FILTER (WHERE d > 7200) AS late_rows,
+       count(*) FILTER (WHERE d < 0) AS early_rows, avg(d) AS mean_delay_s, max(d) AS max_delay_s
+FROM d GROUP BY run_id"""

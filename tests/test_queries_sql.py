@@ -26,6 +26,7 @@ PAIRS = {
     "case_score_history": (R.case_score_history, R.CASE_HISTORY_SQL),
     "run_coverage": (R.run_coverage, R.RUN_COVERAGE_SQL),
     "score_drift": (R.score_drift, R.SCORE_DRIFT_SQL),
+    "arrival_delays": (R.arrival_delays, R.ARRIVAL_DELAYS_SQL),
     "evaluate_runs": (E.evaluate_runs, E.RUN_METRICS_SQL),
     "calibration_bins": (E.calibration_bins, E.CALIBRATION_BINS_SQL),
     "evaluate_submissions": (E.evaluate_submissions, E.SUBMISSION_METRICS_SQL),
