@@ -19,7 +19,13 @@ from scoreline.session import shared_root
 DEFAULT_MAX_ROWS = 500_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+def materialize_and_count(df: DataFrame) -> tuple[DataFrame, int]:
+    """``df`` as a reliable checkpoint, and its row count."""
     shared_root(df.sparkSession)
     small = df.checkpoint(eager=True)
-    return F.broadcast(small) if small.count() <= max_rows else small
+    return small, small.count()
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    small, n = materialize_and_count(df)
+    return F.broadcast(small) if n <= max_rows else small

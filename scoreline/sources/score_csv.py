@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreline.functions.lines import classify_lines
-from scoreline.operators.sizing import broadcast_if_small
+from scoreline.operators.sizing import materialize_and_count
 
 
 def numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -53,9 +53,11 @@ def number_text_lines(raw: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select("file", "_split", "_first",
                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    splits = broadcast_if_small(splits, BROADCAST_SPLITS)
-    marks = broadcast_if_small(
-        byte_order_marks(splits.where(F.col("_split") == 0).select("file")), BROADCAST_SPLITS)
+    splits, n_splits = materialize_and_count(splits)
+    # One mark per file, and a file has at least one split: n_splits bounds both tables.
+    marks = byte_order_marks(splits.where(F.col("_split") == 0).select("file"))
+    if n_splits <= BROADCAST_SPLITS:
+        splits, marks = F.broadcast(splits), F.broadcast(marks)
     numbered = tagged.join(splits, ["file", "_split"]).select(
         "file",
         (F.col("_offset") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("int").alias("line_no"),
