@@ -88,3 +88,29 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[str | Colum
         *[(F.col(f"_in_{c}") + F.col(f"_off_{c}")).alias(f"{c}_before") for c in sums],
         *[F.col(f"{c}_total") for c in sums],
     )
+
+
+def running_last(df: DataFrame, order: Sequence[str], value: str,
+                 slices: int | None = None) -> DataFrame:
+    """Add ``<value>_last``: the last non-null ``value`` at or before each row in ``order``.
+
+    Rows with equal order keys land in the same slice; the fill inside a slice
+    comes from a window over the slice, and rows before the slice's first
+    non-null value take the last value of the earlier slices (a table of one
+    row per slice, broadcast).  Like ``running_totals``, the sliced data is
+    checkpointed so both reads agree on the slices.
+    """
+    spark = df.sparkSession
+    ranged = range_slices(df, [], order, slices)
+    inside = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    shared_root(spark)
+    local = ranged.select("*", F.last(value, ignorenulls=True).over(inside).alias("_fill")).checkpoint(
+        eager=True)
+    last_key = F.struct(*[F.col(c) for c in order])
+    per_slice = local.groupBy(SLICE).agg(
+        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), last_key)).alias("_slice_last"))
+    earlier = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_slice.select(SLICE, F.last("_slice_last", ignorenulls=True).over(earlier).alias("_carry"))
+    joined = local.join(F.broadcast(carry), SLICE, "left")
+    return joined.select(*df.columns,
+                         F.coalesce(F.col("_fill"), F.col("_carry")).alias(f"{value}_last"))

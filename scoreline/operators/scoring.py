@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreline.operators.calibration import apply_step_map, fit_step_map
+from scoreline.operators.calibration import apply_blocks, isotonic_blocks
 from scoreline.operators.compare import blend
 from scoreline.operators.submissions import roster
 from scoreline.session import shared_root
@@ -29,10 +29,9 @@ def score_roster(valid: DataFrame, outcomes: DataFrame, cases: DataFrame) -> Dat
                  .join(outcomes.select("case_id", "outcome"), "case_id")
                  .agg(F.avg(F.col("outcome").cast("double"))).first()[0])
     target = roster(cases).select("case_id").join(blended, "case_id", "left")
-    fitted = fit_step_map(train)
     scored = target.where(F.col("score").isNotNull())
-    scored = (apply_step_map(scored, *fitted) if fitted
-              else scored.withColumn("calibrated", F.lit(base_rate).cast("double")))
+    scored = (scored.withColumn("calibrated", F.lit(base_rate).cast("double")) if train.isEmpty()
+              else apply_blocks(scored, isotonic_blocks(train)))
     unscored = target.where(F.col("score").isNull()).select(
         "case_id", F.lit(base_rate).cast("double").alias("calibrated"))
     return scored.select("case_id", "calibrated").unionByName(unscored).select(

@@ -4,7 +4,7 @@ import bisect
 import random
 from collections import defaultdict
 
-from scoreline.operators.calibration import apply_step_map, fit_step_map
+from scoreline.operators.calibration import apply_blocks, isotonic_blocks
 from scoreline.operators.evaluation import binary_metrics
 from scoreline.operators.ranking import rank_within_run
 
@@ -58,9 +58,13 @@ def test_isotonic_step_map_matches_pav(spark):
     rng = random.Random(11)
     train = [(round(rng.random(), 2), int(rng.random() < 0.2 + 0.5 * i / 500)) for i in range(500)]
     df = spark.createDataFrame(train, "score double, outcome int")
-    bounds, values = fit_step_map(df)
     f = _pav(train)
     probe = [(i, v) for i, v in enumerate([-1.0, 0.0, 0.005, 0.333, 0.5, 0.99, 1.0, 2.0])]
-    got = apply_step_map(spark.createDataFrame(probe, "case_id long, score double"), bounds, values)
-    for r in got.collect():
-        assert abs(r.calibrated - f(r.score)) < 1e-12
+    probe += [(100 + i, s) for i, (s, _) in enumerate(train)]
+    for slices, fan_in in [(8, 64), (16, 2), (1, 64)]:
+        blocks = isotonic_blocks(df, slices=slices, fan_in=fan_in)
+        got = apply_blocks(spark.createDataFrame(probe, "case_id long, score double"), blocks)
+        rows = got.collect()
+        assert len(rows) == len(probe)
+        for r in rows:
+            assert abs(r.calibrated - f(r.score)) < 1e-12

@@ -67,3 +67,20 @@ def test_running_totals_property(spark):
             assert got[(g, s)] == (before, total)
 
     check()
+
+
+def test_running_last_fills_across_empty_slices(spark):
+    from scoreline.operators.ordered import running_last
+
+    rows = [(float(i), 0, None) for i in range(300)]
+    rows += [(5.0, -1, 1.5), (5.0, 2, None), (250.5, -1, 7.0)]
+    df = spark.createDataFrame(rows, "x double, k int, v double")
+    got = running_last(df, ["x", "k"], "v", slices=12).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        if (r.x, r.k) < (5.0, -1):
+            assert r.v_last is None
+        elif (r.x, r.k) < (250.5, -1):
+            assert r.v_last == 1.5
+        else:
+            assert r.v_last == 7.0
