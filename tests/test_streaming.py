@@ -90,3 +90,21 @@ def test_streaming_plan_keeps_late_rows(spark, scratch):
     stream = spark.readStream.schema(SCHEMA).parquet(landing)
     plan = current_scores_updates(stream.where(F.lit(True)))
     assert plan.isStreaming
+
+
+def test_hourly_counts_survive_restart(spark, scratch):
+    rows = sorted(_rows(), key=lambda r: r[4])
+    landing, ckpt = f"{scratch}/in", f"{scratch}/ckpt"
+    once, twice = f"{scratch}/once", f"{scratch}/twice"
+    _land(spark, rows, f"{scratch}/all", 3)
+    start_hourly_counts(spark, f"{scratch}/all", once, f"{scratch}/ckpt1").awaitTermination()
+    _land(spark, rows[:200], landing, 2)
+    start_hourly_counts(spark, landing, twice, ckpt, max_files_per_trigger=1).awaitTermination()
+    _land(spark, rows[200:], landing, 2)
+    start_hourly_counts(spark, landing, twice, ckpt, max_files_per_trigger=1).awaitTermination()
+    cols = ["run_id", "window_start", "n_rows", "n_valid", "late_rows"]
+    a = {tuple(r[c] for c in cols): r.mean_score for r in hourly_counts_table(spark, once).collect()}
+    b = {tuple(r[c] for c in cols): r.mean_score for r in hourly_counts_table(spark, twice).collect()}
+    assert set(a) == set(b)
+    for k, m in a.items():
+        assert (m is None and b[k] is None) or abs(m - b[k]) < 1e-12
