@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from scoreline.functions.lines import REASON_BAD_HEADER, classify_lines, ends_in_cr
 from scoreline.functions.scores import count_if, is_out_of_range
-from scoreline.operators.sizing import broadcast_if_small
+from scoreline.operators.sizing import broadcast_if_small, materialize_and_count
 
 FILE = ("submission_id", "file_name")
 ROSTER_SPLITS = ("public", "private")
@@ -41,13 +41,15 @@ def quarantine(lines: DataFrame) -> DataFrame:
         F.col("reason").isNotNull())
 
 
-def parsed_rows(lines: DataFrame) -> DataFrame:
+def parsed_rows(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """The parsed data lines of files whose header is good.
 
-    Columns: submission_id, file_name, line_no, case_id, score.
+    Columns: submission_id, file_name, line_no, case_id, score.  ``files`` is
+    an already computed ``validate_files`` result, if the caller has one.
     """
     c = classify_lines(lines)
-    good_files = broadcast_if_small(c.where(F.col("header_ok")).select(*FILE))
+    headers = files if files is not None else c
+    good_files = broadcast_if_small(headers.where(F.col("header_ok")).select(*FILE))
     data = c.where(F.col("is_data") & F.col("reason").isNull())
     return data.join(good_files, list(FILE), "left_semi").select(
         *FILE, "line_no", "case_id", "score")
@@ -65,13 +67,14 @@ def audit(lines: DataFrame, cases: DataFrame) -> DataFrame:
     before the roster join, so repeated ids are counted without a second
     distinct aggregation and the join carries at most one row per case.
     """
-    files = validate_files(lines)
+    # One row per file, read by the file counts and by the good-header filter.
+    files, _ = materialize_and_count(validate_files(lines))
     per_sub_files = files.groupBy("submission_id").agg(
         F.count(F.lit(1)).alias("n_files"),
         count_if(~F.col("header_ok")).alias("bad_files"),
         F.sum("bad_lines").alias("bad_lines"),
     )
-    rows = parsed_rows(lines)
+    rows = parsed_rows(lines, files)
     per_id = rows.groupBy("submission_id", "case_id").agg(
         F.count(F.lit(1)).alias("cnt"),
         count_if(F.col("score").isNull()).alias("nulls"),
