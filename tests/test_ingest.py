@@ -56,6 +56,11 @@ def test_ingest_matches_batch_rules_across_restart(spark, scratch):
     assert _key(quarantined_lines(spark, root), qcols) == _key(quarantine(lines), qcols)
     fcols = ["submission_id", "file_name", "header_ok", "crlf", "data_lines", "bad_lines"]
     assert _key(file_checks(spark, root), fcols) == _key(validate_files(lines), fcols)
+    from scoreline.streaming.changelog import compact_distinct
+    from scoreline.streaming.ingest import ROW_COLUMNS
+
+    compact_distinct(spark, f"{root}/rows", ROW_COLUMNS)
+    assert _key(ingested_rows(spark, root), cols) == _key(parsed_rows(lines), cols)
     reasons = {r.reason for r in quarantined_lines(spark, root).collect()}
     assert reasons == {"bad_header", "bad_score", "field_count", "bad_case_id"}
     assert quarantined_lines(spark, root).where(F.col("submission_id") == 2).first().line.startswith("﻿")
