@@ -60,7 +60,13 @@ def roster(cases: DataFrame) -> DataFrame:
     return cases.where(F.col("split").isin(*ROSTER_SPLITS))
 
 
-def audit(lines: DataFrame, cases: DataFrame) -> DataFrame:
+def file_table(lines: DataFrame) -> DataFrame:
+    """``validate_files`` materialized once (one row per file), for jobs that read it twice."""
+    files, _ = materialize_and_count(validate_files(lines))
+    return files
+
+
+def audit(lines: DataFrame, cases: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Per submission: file and line checks against the roster, and ``accepted``.
 
     Rows are deduplicated to one per (submission, case) with their counts
@@ -68,7 +74,7 @@ def audit(lines: DataFrame, cases: DataFrame) -> DataFrame:
     distinct aggregation and the join carries at most one row per case.
     """
     # One row per file, read by the file counts and by the good-header filter.
-    files, _ = materialize_and_count(validate_files(lines))
+    files = files if files is not None else file_table(lines)
     per_sub_files = files.groupBy("submission_id").agg(
         F.count(F.lit(1)).alias("n_files"),
         count_if(~F.col("header_ok")).alias("bad_files"),
@@ -111,10 +117,10 @@ def audit(lines: DataFrame, cases: DataFrame) -> DataFrame:
     return out.withColumn("accepted", accepted)
 
 
-def accepted_rows(lines: DataFrame, audited: DataFrame) -> DataFrame:
+def accepted_rows(lines: DataFrame, audited: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Parsed rows of accepted submissions only."""
     ok = broadcast_if_small(audited.where(F.col("accepted")).select("submission_id"))
-    return parsed_rows(lines).join(ok, "submission_id", "left_semi")
+    return parsed_rows(lines, files).join(ok, "submission_id", "left_semi")
 
 
 def team_stats(submissions: DataFrame, audited: DataFrame) -> DataFrame:

@@ -66,15 +66,8 @@ def recalibrate_scores(spark: SparkSession, folder: str) -> DataFrame:
     return recalibrate(valid, t.outcomes, t.cases, latest_run(t.runs))
 
 
-def audited_once(t: Tables) -> DataFrame:
-    """The per-upload audit (one row per upload), checkpointed because several
-    branches of a query read it and it is small."""
-    shared_root(t.spark)
-    return sub_ops.audit(t.submission_lines, t.cases).checkpoint(eager=True)
-
-
-def submission_metrics(t: Tables, audited: DataFrame) -> DataFrame:
-    rows = sub_ops.accepted_rows(t.submission_lines, audited).select(
+def submission_metrics(t: Tables, audited: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    rows = sub_ops.accepted_rows(t.submission_lines, audited, files).select(
         "submission_id", "case_id", "score")
     labelled = rows.join(sub_ops.roster(t.cases).select("case_id", "split"), "case_id").join(
         t.outcomes.select("case_id", "outcome"), "case_id")
@@ -84,7 +77,8 @@ def submission_metrics(t: Tables, audited: DataFrame) -> DataFrame:
 def evaluate_submissions(spark: SparkSession, folder: str) -> DataFrame:
     """Per accepted upload and split: AUC, log loss and Brier score against outcomes."""
     t = Tables(spark, folder)
-    return submission_metrics(t, sub_ops.audit(t.submission_lines, t.cases))
+    files = sub_ops.file_table(t.submission_lines)
+    return submission_metrics(t, sub_ops.audit(t.submission_lines, t.cases, files), files)
 
 
 SUBMISSION_LABELLED_CTE = f"""{LINES_CTE},
@@ -104,8 +98,11 @@ SUBMISSION_METRICS_SQL = (
 def leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Teams ranked by the best public AUC of their accepted uploads."""
     t = Tables(spark, folder)
-    audited = audited_once(t)
-    return sub_ops.leaderboard(t.submissions, audited, submission_metrics(t, audited))
+    files = sub_ops.file_table(t.submission_lines)
+    # The per-upload audit is small and read by two branches: materialize it once.
+    shared_root(spark)
+    audited = sub_ops.audit(t.submission_lines, t.cases, files).checkpoint(eager=True)
+    return sub_ops.leaderboard(t.submissions, audited, submission_metrics(t, audited, files))
 
 
 LEADERBOARD_SQL = f"""
