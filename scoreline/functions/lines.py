@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 HEADER = "case_id,score"
 
 # Grammar of the two fields of a data line (ASCII only; Java's [0-9] is ASCII).
-CASE_ID_PATTERN = r"^-?[0-9]+$"
-SCORE_PATTERN = r"^(|NaN|[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
+# \z anchors at the true end of input; Java's $ would also accept a final "\r".
+CASE_ID_PATTERN = r"^-?[0-9]+\z"
+SCORE_PATTERN = r"^(|NaN|[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
 
 # Reasons a line cannot be used, in the order they are tested.
 REASON_BAD_HEADER = "bad_header"
@@ -57,7 +58,9 @@ REASON_SQL = (
 CASE_ID_SQL = f"try_cast({ID_FIELD_SQL} AS BIGINT)"
 SCORE_SQL = (f"CASE WHEN {SCORE_FIELD_SQL} = 'NaN' THEN double('NaN') "
              f"WHEN {SCORE_FIELD_SQL} <> '' THEN try_cast({SCORE_FIELD_SQL} AS DOUBLE) END")
-TEXT_SQL = "regexp_replace({line}, '\\r$', '')"
+# One trailing carriage return removed (a suffix test: a regex `$` would also
+# match before a final line terminator and strip "\r\r" down to nothing).
+TEXT_SQL = "CASE WHEN endswith({line}, '\\r') THEN substring({line}, 1, length({line}) - 1) ELSE {line} END"
 
 
 def ends_in_cr(line: str = "line") -> Column:
