@@ -68,3 +68,30 @@ def test_isotonic_step_map_matches_pav(spark):
         assert len(rows) == len(probe)
         for r in rows:
             assert abs(r.calibrated - f(r.score)) < 1e-12
+
+
+def test_ks_drift_matches_direct_ecdf_gap(spark):
+    import datetime as dt
+
+    from scoreline.operators.distribution import ks_drift
+
+    rng = random.Random(5)
+    t0 = dt.datetime(2026, 1, 1)
+    runs = [(10, t0), (20, t0 + dt.timedelta(days=1)), (30, t0 + dt.timedelta(days=2)),
+            (40, t0 + dt.timedelta(days=3))]
+    scores = {10: [round(rng.random(), 2) for _ in range(200)],
+              30: [round(rng.random() ** 2, 2) for _ in range(150)],
+              40: [0.5] * 20 + [round(rng.random(), 1) for _ in range(30)]}
+    valid = spark.createDataFrame(
+        [(r, i, s) for r, ss in scores.items() for i, s in enumerate(ss)],
+        "run_id long, case_id long, score double")
+    got = {r.run_id: r for r in ks_drift(valid, spark.createDataFrame(
+        runs, "run_id long, started_at timestamp_ntz")).collect()}
+    # run 20 has no valid scores, so run 30 is compared with run 10
+    assert {k: v.prev_run_id for k, v in got.items()} == {30: 10, 40: 30}
+    for run, prev in [(30, 10), (40, 30)]:
+        a, b = scores[run], scores[prev]
+        gap = max(abs(sum(x <= v for x in a) / len(a) - sum(x <= v for x in b) / len(b))
+                  for v in set(a) | set(b))
+        assert abs(got[run].ks - gap) < 1e-12
+        assert (got[run].n, got[run].n_prev) == (len(a), len(b))
