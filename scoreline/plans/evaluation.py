@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scoreline.operators import submissions as sub_ops
 from scoreline.operators.calibration import recalibrate
