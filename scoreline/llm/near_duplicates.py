@@ -47,14 +47,15 @@ _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id, kept.
+    """One row per document: doc_id, n_shingles, component_id, kept, text_hash.
 
     Documents are linked when ``100 * shared >= percent * union`` over their
     distinct five-word shingles; ``component_id`` is the smallest doc_id that
     links reach, and ``kept`` marks the document with that id.  A null or empty
     text has no shingles and no links.  Repeated rows are linked with one
     another; a row without doc_id takes part but never names a component unless
-    no member has an id.  Only ``doc_id`` and ``text`` are read.
+    no member has an id.  ``text_hash`` is ``xxhash64`` of the text.  Only
+    ``doc_id`` and ``text`` are read.
     """
     spark = documents.sparkSession
     shared_root(spark)
@@ -68,7 +69,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     links = _links(members, _sets_of(texts, members), percent).checkpoint()
     components = connected_components(links)
 
-    labelled = (sketches.select("doc_id", "n_shingles", "node")
+    labelled = (sketches.select("doc_id", "n_shingles", "node", "text_hash")
                 .join(components, "node", "left")
                 .withColumn("component", F.coalesce("component", "node")))
     smallest = (labelled.where("n_shingles > 0").groupBy("component")
@@ -77,7 +78,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     component_id = F.coalesce("smallest", "doc_id")
     return (labelled.join(smallest, "component", "left")
             .select("doc_id", "n_shingles", component_id.alias("component_id"),
-                    F.col("doc_id").eqNullSafe(component_id).alias("kept")))
+                    F.col("doc_id").eqNullSafe(component_id).alias("kept"), "text_hash"))
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,6 +229,15 @@ def _compare_block(group: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"node": left, "other": right}, dtype=object)
 
 
+def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+    """The documents that stay, one id of each linked group, all columns kept."""
+    gone = broadcast_if_small(
+        near_duplicates(documents).where("not kept")
+        .select(F.col("doc_id").alias("gone_doc"), F.col("text_hash").alias("gone_text")), MAX_BROADCAST_ROWS)
+    return documents.join(gone, documents["doc_id"].eqNullSafe(gone["gone_doc"])
+                          & (F.xxhash64(documents["text"]) == gone["gone_text"]), "left_anti")
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate components over the whole documents table."""
     return near_duplicates(spark.read.parquet(table_path(folder, "documents")))
