@@ -41,7 +41,7 @@ COORDINATES = 40
 #: Collisions that make a candidate.  Documents at a similarity of 0.85 have
 #: fewer with a probability of 0.00003.
 MATCHES = 24
-BLOCK = 4096
+BLOCK = 2048
 MAX_BROADCAST_ROWS = 2_000_000
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -162,7 +162,7 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
               .where("loose > 0 and size > 2")
               .select("hub", F.ceil(F.col("loose") / BLOCK).cast("int").alias("loose_blocks"),
                       F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")))
-    rows = compared.where("node != hub").join(groups, "hub")
+    rows = compared.where("node != hub").join(broadcast_if_small(groups), "hub")
     own = lambda blocks: F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
     every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
     columns = ["hub", "node", "signature", "n", "extra", "missing", "linked"]

@@ -33,7 +33,7 @@ MIN_DOCUMENTS = 3
 REJECT_FROM = 0.5
 _WORD = re.compile(r"\w+")
 _PREFIXES = (5, 7)
-_MAX_KNOWN_WORDS = 300_000
+_MAX_KNOWN_WORDS = 200_000
 
 
 def stems(word: str) -> list[int]:
@@ -50,10 +50,10 @@ class TermFinder(dict):
     def __init__(self, known: frozenset[int] | None = None):
         self.known = known
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> tuple[int, ...]:
         if len(self) >= _MAX_KNOWN_WORDS:
             self.clear()
-        found = self[word] = [s for s in stems(word) if self.known is None or s in self.known]
+        found = self[word] = tuple(s for s in stems(word) if self.known is None or s in self.known)
         return found
 
     def terms(self, text: str | None) -> list[int]:
