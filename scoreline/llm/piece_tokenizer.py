@@ -9,6 +9,7 @@ original library on a set of awkward texts.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -55,9 +56,15 @@ def build_tokenizer(model: sentencepiece_model_pb2.ModelProto) -> Tokenizer:
     if spec.add_dummy_prefix:
         steps.append(normalizers.Prepend(SPACE))
     tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", SPACE)])
+    splits = []
+    if trainer.model_type == trainer.UNIGRAM:
+        # A text that spells the name of a special piece, such as <0x0A>, is ordinary text.
+        special = "|".join(re.escape(p.piece[1:]) for p in model.pieces if p.type != p.NORMAL and p.piece[0] == "<")
+        splits.append(pre_tokenizers.Split(Regex(f"<(?=(?:{special}))"), "isolated"))
     if not any(SPACE in p.lstrip(SPACE) for p in pieces):
         # No piece reaches over the start of a word, so words can be encoded alone.
-        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"{SPACE}+[^{SPACE}]*"), "isolated")
+        splits.append(pre_tokenizers.Split(Regex(f"{SPACE}+[^{SPACE}]*"), "isolated"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence(splits)
     strip = [decoders.Strip(" ", 1, 0)] if spec.add_dummy_prefix else []
     tokenizer.decoder = decoders.Sequence(
         [decoders.Replace(SPACE, " "), decoders.ByteFallback(), decoders.Fuse(), *strip])
