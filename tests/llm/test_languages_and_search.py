@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from scoreline.llm.language_id import Segments, _piece_hash, document_languages, fit_languages, identify_languages
-from scoreline.llm.piece_tokenizer import MODEL_FILE, PROBES, build_tokenizer, tokenize
+from scoreline.llm.piece_tokenizer import MODEL_FILE, PROBES, build_tokenizer, detokenize, tokenize
 from scoreline.llm.vector_search import top_matches, whole_components
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), MODEL_FILE)
@@ -22,6 +22,8 @@ def test_tokens_match_the_original_library(spark):
         assert row.ids == original.encode(texts[row.doc_id] or "")
         assert row.n_tokens == len(row.ids)
         assert row.round_trip == ("▁" not in (texts[row.doc_id] or ""))
+    for row in detokenize(tokenize(docs, MODEL), MODEL).collect():
+        assert row.text == (texts[row.doc_id] or "").replace("▁", " ")
     assert tokenize(docs.limit(0), MODEL).count() == 0
 
 
