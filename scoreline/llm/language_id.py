@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreline.llm.piece_tokenizer import MODEL_FILE, SPACE, read_model
+from scoreline.operators.sizing import broadcast_if_small
 from scoreline.session import table_path
 
-#: Labelled documents per language, and their most frequent words, that a fit reads at most.
+#: Labelled documents per language that a fit reads (on average, drawn by a hash
+#: of their ids), and how many of their words it uses, the most frequent first.
 MAX_LABELLED = 2000
 MAX_WORDS = 30_000
 UNDETERMINED = "und"
@@ -111,10 +113,11 @@ def _parts(text: str) -> list[str]:
 
 def fit_languages(labelled: DataFrame, pieces: Sequence[str], rounds: int = 4) -> LanguageModel:
     """Fit piece probabilities on ``labelled`` (doc_id, text, lang); null texts and languages are ignored."""
-    place = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (labelled.where("lang is not null and text is not null")
-              .select("doc_id", "lang", "text", F.row_number().over(place).alias("place"))
-              .where(F.col("place") <= MAX_LABELLED))
+    # The share to read follows from a count, so no text is moved to pick the sample.
+    usable = labelled.where("lang is not null and text is not null")
+    shares = usable.groupBy("lang").agg((F.lit(MAX_LABELLED) / F.count("*")).alias("share"))
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
+    sample = usable.join(broadcast_if_small(shares), "lang").where(drawn < F.col("share")).select("lang", "text")
     frequent = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     words = (sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
              .where(F.char_length("word") <= _LONGEST_PART)
