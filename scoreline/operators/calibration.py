@@ -91,7 +91,8 @@ def apply_blocks(rows: DataFrame, blocks: DataFrame, score: str = "score") -> Da
     for c in keys:
         starts = starts.withColumn(c, F.lit(None).cast(rows.schema[c].dataType))
     both = targets.unionByName(starts)
-    filled = running_last(both, ["_x", "_kind"], "_v")
+    # Many rows can share a score; the other columns let them spread over slices.
+    filled = running_last(both, ["_x", "_kind", *[c for c in keys if c != score]], "_v")
     first = blocks.select(F.min_by("value", "lo")).scalar()
     return filled.where(F.col("_kind") == 1).select(
         *keys, F.coalesce(F.col("_v_last"), first).alias("calibrated"))
@@ -109,4 +110,4 @@ def recalibrate(valid: DataFrame, outcomes: DataFrame, cases: DataFrame, run_id:
         "case_id", "score")
     if train.isEmpty():
         return target.where(F.lit(False)).withColumn("calibrated", F.lit(None).cast("double"))
-    return apply_blocks(target, isotonic_blocks(train)).select("case_id", "score", "calibrated")
+    return apply_blocks(target, isotonic_blocks(train).checkpoint()).select("case_id", "score", "calibrated")

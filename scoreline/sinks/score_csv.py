@@ -3,8 +3,8 @@
 A score folder holds one or more CSV files.  Every file starts with the header
 ``case_id,score``; every line ends in CRLF; fields are unquoted; ``case_id`` is
 a decimal integer; ``score`` is written with Java's shortest round-trip
-representation (``5.0E-4`` style for small values), an empty field for null
-and ``NaN`` for NaN, so it reads back to the same double.  Ids ascend within
+representation (``5.0E-4`` style for small values), an empty field for null,
+``NaN`` for NaN and ``1e999`` for infinity, so it reads back to the same double.  Ids ascend within
 each file and across files in name order: the rows are range-partitioned on
 ``case_id`` and sorted within each partition, and Spark names part files by
 partition index.
@@ -31,7 +31,9 @@ def to_scores(df: DataFrame, case_id: str = "case_id", score: str = "score") ->
 
 def write_scores(df: DataFrame, path: str, num_files: int | None = None) -> None:
     """Write (case_id, score) rows as an ordered CSV folder at ``path`` (which must not exist)."""
-    rows = to_scores(df)
+    score = F.col("score")
+    rows = to_scores(df).withColumn("score", F.when(score == float("inf"), "1e999").when(
+        score == float("-inf"), "-1e999").otherwise(score.cast("string")))
     n = num_files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if n == 1:
         ordered = rows.repartition(1).sortWithinPartitions("case_id")

@@ -9,9 +9,8 @@ about order or repeats, which gives a simple layout:
 * a *base* version holds one row per pair;
 * a merge appends a *delta* version holding only the batch's best row per
   pair, without reading or rewriting the stored rows;
-* the table is the per-pair maximum over the newest base and the deltas
-  after it, a grouped max that Spark combines map-side;
-* ``compact`` writes that table as a new base, so later reads start there.
+* the table is the per-pair maximum over all of them, a grouped max that
+  Spark combines map-side.
 
 Merging the same batch twice changes nothing, because the maximum already
 holds its rows.  A merge stopped midway never commits its version, so the
@@ -52,16 +51,9 @@ def merge(batch: DataFrame, root: str) -> str:
     return _write(_best_per_pair(batch), root, DELTA)
 
 
-def _live_paths(spark: SparkSession, root: str) -> list[str]:
-    versions = committed_versions(spark, root)
-    bases = [i for i, (_, name) in enumerate(versions) if name.endswith(f"-{BASE}")]
-    start = bases[-1] if bases else 0
-    return [path for path, _ in versions[start:]]
-
-
 def read(spark: SparkSession, root: str) -> DataFrame:
     """The stored table: one row per pair, the highest-ranking row merged so far."""
-    paths = _live_paths(spark, root)
+    paths = [path for path, _ in committed_versions(spark, root)]
     if not paths:
         raise FileNotFoundError(f"no committed version under {root}")
     rows = spark.read.parquet(*paths)
@@ -69,7 +61,3 @@ def read(spark: SparkSession, root: str) -> DataFrame:
         return rows.select(*STORED_COLUMNS)
     return _best_per_pair(rows)
 
-
-def compact(spark: SparkSession, root: str) -> str:
-    """Write the current table as a new base version."""
-    return _write(read(spark, root), root, BASE)

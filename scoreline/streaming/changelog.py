@@ -2,12 +2,8 @@
 
 Each micro-batch appends its rows under ``<root>/batch_id=<n>``.  A read
 resolves the log: one row per key from the newest batch (``newest_per_key``),
-or the distinct rows (``distinct_rows``).  ``compact_*`` writes a resolved
-base under ``<root>/_base/v<n>`` (covering batches up to ``n``); reads then
-take the newest committed base plus only the later batches, which partition
-pruning on ``batch_id`` keeps cheap however long the stream has run.  Spark's
-file index skips folders starting with ``_``, so the base never appears as a
-batch, and nothing is ever deleted.
+or the distinct rows (``distinct_rows``).  Reads name the schema, so a log whose
+batches were all empty is an empty table.
 """
 
 from __future__ import annotations
@@ -17,8 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreline.sinks.versioned import committed_versions
-
 BATCH = "batch_id"
 
 
@@ -28,63 +22,24 @@ def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
         BATCH).parquet(root)
 
 
-def _log(spark: SparkSession, root: str, columns: Sequence[str]) -> DataFrame:
-    """Rows of the newest base (tagged with the batch it covers) and of later batches."""
-    log = spark.read.parquet(root)
-    bases = committed_versions(spark, f"{root.rstrip('/')}/_base")
-    if not bases:
-        return log.select(*columns, BATCH)
-    path, name = bases[-1]
-    upto = int(name[1:])
-    later = log.where(F.col(BATCH) > F.lit(upto)).select(*columns, BATCH)
-    base = spark.read.parquet(path).select(*columns, F.lit(upto).cast("bigint").alias(BATCH))
-    return base.unionByName(later)
-
-
-def _resolve_newest(log: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    value_cols = [c for c in columns if c not in key]
-    best = log.groupBy(*key).agg(
-        F.max(F.struct(F.col(BATCH), *[F.col(c) for c in value_cols])).alias("_row"))
-    return best.select(*key, *[F.col("_row").getField(c).alias(c) for c in value_cols]).select(
-        *columns)
+def _log(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    return spark.read.schema(f"{schema}, {BATCH} bigint").parquet(root)
 
 
-def newest_per_key(spark: SparkSession, root: str, key: Sequence[str],
-                   columns: Sequence[str]) -> DataFrame:
+def newest_per_key(spark: SparkSession, root: str, key: Sequence[str], schema: str) -> DataFrame:
     """The changelog resolved to one row per key: the row of the newest batch.
 
     Rows of one key within one batch are identical (a replayed batch repeats
     its first attempt), so any of them is the answer.  The pick is a grouped
     max over (batch_id, row), which Spark combines map-side.
     """
-    return _resolve_newest(_log(spark, root, columns), key, columns)
+    log = _log(spark, root, schema)
+    columns = [c for c in log.columns if c != BATCH]
+    values = [c for c in columns if c not in key]
+    best = log.groupBy(*key).agg(F.max(F.struct(BATCH, *values)).alias("_row"))
+    return best.select(*key, *[F.col("_row").getField(c).alias(c) for c in values]).select(*columns)
 
 
-def distinct_rows(spark: SparkSession, root: str, columns: Sequence[str]) -> DataFrame:
+def distinct_rows(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """The changelog's rows without the batch column and without replay copies."""
-    return _log(spark, root, columns).select(*columns).dropDuplicates(list(columns))
-
-
-def _write_base(resolved: DataFrame, root: str, upto: int) -> str:
-    path = f"{root.rstrip('/')}/_base/v{upto:08d}"
-    resolved.write.mode("errorifexists").parquet(path)
-    return path
-
-
-def _newest_batch(spark: SparkSession, root: str) -> int:
-    return int(spark.read.parquet(root).agg(F.max(BATCH)).first()[0])
-
-
-def compact_newest(spark: SparkSession, root: str, key: Sequence[str],
-                   columns: Sequence[str]) -> str:
-    """Write the resolved one-row-per-key table as a base covering every batch so far."""
-    upto = _newest_batch(spark, root)
-    log = _log(spark, root, columns).where(F.col(BATCH) <= F.lit(upto))
-    return _write_base(_resolve_newest(log, key, columns), root, upto)
-
-
-def compact_distinct(spark: SparkSession, root: str, columns: Sequence[str]) -> str:
-    """Write the distinct rows as a base covering every batch so far."""
-    upto = _newest_batch(spark, root)
-    log = _log(spark, root, columns).where(F.col(BATCH) <= F.lit(upto))
-    return _write_base(log.select(*columns).dropDuplicates(list(columns)), root, upto)
+    return _log(spark, root, schema).drop(BATCH).distinct()

@@ -27,24 +27,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scoreline.functions.lines import REASON_BAD_HEADER, classify_lines, ends_in_cr
 from scoreline.functions.scores import count_if
-from scoreline.sources.score_csv import number_text_lines
+from scoreline.sources.score_csv import number_text_lines, with_origin
+from scoreline.streaming import MAX_FILE_AGE
 from scoreline.streaming.changelog import append_batch, distinct_rows
 
 LANDING_SCHEMA = "value string, submission_id bigint, file_name string"
 FILE = ("submission_id", "file_name")
 ROW_COLUMNS = ("submission_id", "file_name", "line_no", "case_id", "score")
-QUARANTINE_COLUMNS = ("submission_id", "file_name", "line_no", "line", "reason")
-FILE_COLUMNS = ("submission_id", "file_name", "header_ok", "crlf", "data_lines", "bad_lines")
-
-
-def _numbered(batch: DataFrame) -> DataFrame:
-    """Number a batch's lines per physical file and keep the upload's identity."""
-    ident = batch.select(F.input_file_name().alias("file"), *FILE).dropDuplicates(["file"])
-    return number_text_lines(batch.select("value")).join(ident, "file")
+ROW_SCHEMA = "submission_id bigint, file_name string, line_no int, case_id bigint, score double"
+QUARANTINE_SCHEMA = "submission_id bigint, file_name string, line_no int, line string, reason string"
+FILE_SCHEMA = ("submission_id bigint, file_name string, header_ok boolean, crlf boolean, "
+               "data_lines bigint, bad_lines bigint")
 
 
 def process_batch(batch: DataFrame, root: str, batch_id: int) -> None:
-    lines = classify_lines(_numbered(batch)).persist()
+    lines = classify_lines(number_text_lines(batch)).persist()
     try:
         files = lines.groupBy(*FILE).agg(
             F.coalesce(F.bool_or("header_ok"), F.lit(False)).alias("header_ok"),
@@ -70,27 +67,23 @@ def start_ingest(spark: SparkSession, landing: str, root: str, checkpoint: str,
                  max_files_per_trigger: int | None = None,
                  available_now: bool = True) -> StreamingQuery:
     """Start ingesting score files from ``landing`` into the tables under ``root``."""
-    reader = spark.readStream.schema(LANDING_SCHEMA).option("lineSep", "\n")
+    reader = spark.readStream.schema(LANDING_SCHEMA).option("lineSep", "\n").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.format("text").load(landing)
+    stream = with_origin(reader.format("text").load(landing))
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, batch_id: process_batch(df, root, batch_id)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def _read(spark: SparkSession, root: str, name: str, columns) -> DataFrame:
-    return distinct_rows(spark, f"{root}/{name}", columns)
-
-
 def ingested_rows(spark: SparkSession, root: str) -> DataFrame:
-    return _read(spark, root, "rows", ROW_COLUMNS)
+    return distinct_rows(spark, f"{root}/rows", ROW_SCHEMA)
 
 
 def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
-    return _read(spark, root, "quarantine", QUARANTINE_COLUMNS)
+    return distinct_rows(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
 
 
 def file_checks(spark: SparkSession, root: str) -> DataFrame:
-    return _read(spark, root, "files", FILE_COLUMNS)
+    return distinct_rows(spark, f"{root}/files", FILE_SCHEMA)

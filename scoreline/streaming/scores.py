@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scoreline.functions.scores import is_valid_score
-from scoreline.operators.latest import KEY, LATEST_COLUMNS, rank_key
+from scoreline.operators.latest import KEY, rank_key
+from scoreline.streaming import MAX_FILE_AGE
 from scoreline.streaming.changelog import append_batch, newest_per_key
 
 PREDICTIONS_SCHEMA = ("run_id bigint, case_id bigint, score double, "
@@ -31,12 +32,14 @@ PREDICTIONS_SCHEMA = ("run_id bigint, case_id bigint, score double, "
 ALLOWED_LATENESS = "2 hours"
 WINDOW = "1 hour"
 COUNT_KEY = ("run_id", "window_start")
-COUNT_COLUMNS = ("run_id", "window_start", "n_rows", "n_valid", "mean_score", "late_rows")
+COUNT_SCHEMA = ("run_id bigint, window_start timestamp_ntz, n_rows bigint, n_valid bigint, "
+                "mean_score double, late_rows bigint")
+CURRENT_SCHEMA = PREDICTIONS_SCHEMA + ", n_rows bigint"
 
 
 def read_prediction_stream(spark: SparkSession, landing: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(PREDICTIONS_SCHEMA)
+    reader = spark.readStream.schema(PREDICTIONS_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing)
@@ -94,8 +97,8 @@ def start_hourly_counts(spark: SparkSession, landing: str, sink: str, checkpoint
 
 
 def current_scores_table(spark: SparkSession, sink: str) -> DataFrame:
-    return newest_per_key(spark, sink, KEY, LATEST_COLUMNS)
+    return newest_per_key(spark, sink, KEY, CURRENT_SCHEMA)
 
 
 def hourly_counts_table(spark: SparkSession, sink: str) -> DataFrame:
-    return newest_per_key(spark, sink, COUNT_KEY, COUNT_COLUMNS)
+    return newest_per_key(spark, sink, COUNT_KEY, COUNT_SCHEMA)

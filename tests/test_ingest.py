@@ -1,6 +1,8 @@
 """Ingesting landed score files: typed rows, quarantine, file checks, restarts."""
 
+import glob
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -56,11 +58,19 @@ def test_ingest_matches_batch_rules_across_restart(spark, scratch):
     assert _key(quarantined_lines(spark, root), qcols) == _key(quarantine(lines), qcols)
     fcols = ["submission_id", "file_name", "header_ok", "crlf", "data_lines", "bad_lines"]
     assert _key(file_checks(spark, root), fcols) == _key(validate_files(lines), fcols)
-    from scoreline.streaming.changelog import compact_distinct
-    from scoreline.streaming.ingest import ROW_COLUMNS
-
-    compact_distinct(spark, f"{root}/rows", ROW_COLUMNS)
-    assert _key(ingested_rows(spark, root), cols) == _key(parsed_rows(lines), cols)
     reasons = {r.reason for r in quarantined_lines(spark, root).collect()}
     assert reasons == {"bad_header", "bad_score", "field_count", "bad_case_id"}
     assert quarantined_lines(spark, root).where(F.col("submission_id") == 2).first().line.startswith("﻿")
+
+
+def test_old_files_are_read_and_clean_uploads_leave_an_empty_quarantine(spark, scratch):
+    keys = list(UPLOADS)
+    root, ckpt, landing = f"{scratch}/tables", f"{scratch}/ckpt", f"{scratch}/landing"
+    _land(scratch, keys[:1])
+    start_ingest(spark, landing, root, ckpt).awaitTermination()
+    _land(scratch, keys[1:2])
+    late = glob.glob(f"{landing.removeprefix('file:')}/*/file_name={keys[1][1]}/*.txt")
+    os.utime(late[0], (time.time() - 10 * 86400,) * 2)
+    start_ingest(spark, landing, root, ckpt).awaitTermination()
+    assert {r.case_id for r in ingested_rows(spark, root).collect()} == {1, 2, 3, 4}
+    assert quarantined_lines(spark, root).count() == 0

@@ -59,6 +59,3 @@ def test_store_merges_deltas_and_ignores_uncommitted_attempt(spark, scratch):
     assert _key(score_store.read(spark, scratch).collect()) == want
     score_store.merge(after, scratch)
     assert _key(score_store.read(spark, scratch).collect()) == want
-    score_store.compact(spark, scratch)
-    assert current_version_path(spark, scratch).endswith("-base")
-    assert _key(score_store.read(spark, scratch).collect()) == want

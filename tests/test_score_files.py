@@ -7,7 +7,7 @@ import struct
 import pytest
 
 from scoreline.sinks.score_csv import write_scores
-from scoreline.sources.score_csv import ScoreFileError, numbered_lines, read_scores
+from scoreline.sources.score_csv import ScoreFileError, number_text_lines, read_scores, with_origin
 
 
 def _local(path):
@@ -22,7 +22,7 @@ def _write_text(folder, name, data: bytes):
 
 def test_round_trip_format(spark, scratch):
     rows = [(101, 0.30000000000000004), (104, 0.0033333333333333335), (105, 0.0625),
-            (3000000000, 1.0), (2, 0.0005), (3, None), (4, float("nan")), (5, -0.0), (6, 1e-300)]
+            (3000000000, 1.0), (2, 0.0005), (3, None), (4, float("nan")), (7, float("inf")), (8, float("-inf")), (5, -0.0), (6, 1e-300)]
     df = spark.createDataFrame(rows, "case_id long, score double")
     path = f"{scratch}/one"
     write_scores(df, path, num_files=1)
@@ -72,6 +72,9 @@ def test_lf_files_and_trailing_empty_line_read_alike(spark, scratch):
     b"case_id,score\r\n1,abc\r\n2,0.5\r\n",
     b"case_id,score\r\n1,0,5\r\n",
     b",case_id,score\r\n0,1,0.5\r\n",
+    b"case_id,score\r\n1,0.5\r\ncase_id,score\r\n",
+    b"1,0.5\r\ncase_id,score",
+    b"\xef\xbb\xbfcase_id,score\n1,0.5",
 ])
 def test_strict_read_fails_whole_read(spark, scratch, data):
     _write_text(scratch, "good.csv", b"case_id,score\r\n9,0.1\r\n")
@@ -85,7 +88,7 @@ def test_line_numbers_span_file_splits(spark, scratch):
     _write_text(scratch, "big.csv", body)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
     try:
-        rows = numbered_lines(spark, scratch).collect()
+        rows = number_text_lines(with_origin(spark.read.text(scratch)).checkpoint()).collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(rows) == 20001
@@ -101,3 +104,17 @@ def test_paths_with_spaces_and_non_ascii_names(spark, scratch):
     _write_text(folder, "c%20d.csv", b"\xef\xbb\xbfcase_id,score\r\n2,0.5\r\n")
     with pytest.raises(ScoreFileError):
         read_scores(spark, folder)
+
+
+def test_rows_do_not_depend_on_file_splits(spark, scratch):
+    _write_text(scratch, "big.csv", b"case_id,score\n" + b"".join(b"%d,0.5\n" % i for i in range(900_000)))
+    spark.conf.set("spark.sql.files.minPartitionNum", "2")
+    try:
+        rows = read_scores(spark, scratch)
+        spark.conf.set("spark.sql.files.minPartitionNum", "40")
+        spark.conf.set("spark.sql.files.openCostInBytes", "1k")
+        assert rows.agg({"case_id": "sum"}).first()[0] == sum(range(900_000))
+        assert read_scores(spark, scratch).count() == 900_000
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+        spark.conf.unset("spark.sql.files.openCostInBytes")

@@ -1,6 +1,9 @@
 """Streaming jobs: restarts, replays and agreement with the batch definitions."""
 
 import datetime as dt
+import glob
+import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -110,22 +113,15 @@ def test_hourly_counts_survive_restart(spark, scratch):
         assert (m is None and b[k] is None) or abs(m - b[k]) < 1e-12
 
 
-def test_compacted_changelog_reads_the_same(spark, scratch):
-    from scoreline.streaming.changelog import compact_newest
-    from scoreline.streaming.scores import COUNT_COLUMNS, COUNT_KEY
-
+def test_old_files_are_read(spark, scratch):
     rows = sorted(_rows(), key=lambda r: r[4])
     landing, sink, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
-    _land(spark, rows[:200], landing, 2)
-    start_hourly_counts(spark, landing, sink, ckpt, max_files_per_trigger=1).awaitTermination()
-    before = sorted(map(tuple, hourly_counts_table(spark, sink).collect()))
-    compact_newest(spark, sink, COUNT_KEY, COUNT_COLUMNS)
-    assert sorted(map(tuple, hourly_counts_table(spark, sink).collect())) == before
-    _land(spark, rows[200:], landing, 2)
-    start_hourly_counts(spark, landing, sink, ckpt, max_files_per_trigger=1).awaitTermination()
-    compact_newest(spark, sink, COUNT_KEY, COUNT_COLUMNS)
-    _land(spark, [], landing, 1)
-    got = sorted(map(tuple, hourly_counts_table(spark, sink).collect()))
-    once = f"{scratch}/once"
-    start_hourly_counts(spark, landing, once, f"{scratch}/ckpt1").awaitTermination()
-    assert got == sorted(map(tuple, hourly_counts_table(spark, once).collect()))
+    _land(spark, rows[:250], landing, 1)
+    start_current_scores(spark, landing, sink, ckpt).awaitTermination()
+    known = set(glob.glob(f"{landing.removeprefix('file:')}/*.parquet"))
+    _land(spark, rows[250:], landing, 1)
+    for path in set(glob.glob(f"{landing.removeprefix('file:')}/*.parquet")) - known:
+        os.utime(path, (time.time() - 10 * 86400,) * 2)
+    start_current_scores(spark, landing, sink, ckpt).awaitTermination()
+    want = pick_latest(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert _key(current_scores_table(spark, sink).collect(), COLS) == _key(want, COLS)
