@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("runs", "cases", "outcomes", "predictions", "submissions", "submission_lines")
+TABLES = ("runs", "cases", "outcomes", "predictions", "submissions", "submission_lines", "documents")
 
 
 def data_folder(sf: str) -> str:
