@@ -26,7 +26,7 @@ from xxhash import xxh3_64_intdigest
 from scoreline.session import table_path
 
 #: Labelled documents that a fit reads at most, in the order of a hash of their ids.
-MAX_LABELLED = 10_000
+MAX_LABELLED = 5_000
 #: Terms in fewer labelled documents are ignored.
 MIN_DOCUMENTS = 3
 #: A text is rejected from this severity on.
