@@ -26,7 +26,7 @@ from xxhash import xxh3_64_intdigest
 from scoreline.session import table_path
 
 #: Labelled documents that a fit reads at most, in the order of a hash of their ids.
-MAX_LABELLED = 5_000
+MAX_LABELLED = 10_000
 #: Terms in fewer labelled documents are ignored.
 MIN_DOCUMENTS = 3
 #: A text is rejected from this severity on.
@@ -105,25 +105,25 @@ def fit_terms(toxic: np.ndarray, lengths: np.ndarray, found: np.ndarray,
     """Penalised maximum likelihood over documents given as runs of term hashes."""
     if not len(toxic) or toxic.min() == toxic.max():
         return SeverityModel({}, np.array([30.0, 31.0]))
-    names, columns, counts = np.unique(found, return_inverse=True, return_counts=True)
-    common = counts >= MIN_DOCUMENTS
-    rows = np.repeat(np.arange(len(toxic)), lengths)
-    kept = common[columns]
-    names, columns, rows = names[common], (np.cumsum(common) - 1)[columns[kept]], rows[kept]
+    names, counts = np.unique(found, return_counts=True)
+    names = names[counts >= MIN_DOCUMENTS]
+    columns = np.searchsorted(names, found).astype(np.int32)
+    # No term ends in the bits of 3, so it matches nothing beyond the last name.
+    kept = np.append(names, 3)[columns] == found
+    columns, rows = columns[kept], np.repeat(np.arange(len(toxic), dtype=np.int32), lengths)[kept]
 
     # Terms are scaled by how much more often toxic texts have them.
     with_term = np.bincount(columns, weights=toxic[rows], minlength=len(names))
     without = np.bincount(columns, minlength=len(names)) - with_term
     ratio = np.log((with_term + 0.5) / (toxic.sum() + 1)) - np.log((without + 0.5) / ((1 - toxic).sum() + 1))
-    values = ratio[columns]
-    density = np.bincount(rows, np.maximum(values, 0), len(toxic)) / np.maximum(lengths, 1)
+    density = np.bincount(rows, np.maximum(ratio, 0)[columns], len(toxic)) / np.maximum(lengths, 1)
     grades = toxic + (toxic * (density > np.median(density[toxic == 1]))).astype(int)
 
     weights, cuts = np.zeros(len(names)), np.array([1.0, 2.0])
     first, second = [np.zeros(len(names) + 2) for _ in range(2)]
     at = np.arange(len(toxic))
     for step in range(1, rounds + 1):
-        scores = np.bincount(rows, weights[columns] * values, len(toxic))
+        scores = np.bincount(rows, (weights * ratio)[columns], len(toxic))
         above = np.column_stack([np.ones(len(toxic)), _above(scores, cuts), np.zeros(len(toxic))])
         upper, lower = above[at, grades], above[at, grades + 1]
         pull = 1 - upper - lower
@@ -132,7 +132,7 @@ def fit_terms(toxic: np.ndarray, lengths: np.ndarray, found: np.ndarray,
         slope[at, grades] -= upper * (1 - upper) / chance
         slope[at, grades + 1] += lower * (1 - lower) / chance
         gradient = np.concatenate([
-            np.bincount(columns, pull[rows] * values, len(names)) / len(toxic) - penalty * weights,
+            np.bincount(columns, pull[rows], len(names)) * ratio / len(toxic) - penalty * weights,
             slope[:, 1:3].mean(axis=0)])
         first = 0.9 * first + 0.1 * gradient
         second = 0.999 * second + 0.001 * gradient ** 2
