@@ -15,7 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from scoreline.plans import evaluation, exports, runs, uploads
+from scoreline.plans import contest, evaluation, exports, runs, uploads
 
 QUERIES = {
     "project_scores": runs.project_scores,
@@ -40,6 +40,12 @@ QUERIES = {
     "score_cases": evaluation.score_cases,
     "evaluate_submissions": evaluation.evaluate_submissions,
     "leaderboard": evaluation.leaderboard,
+    "leaderboard_gaps": contest.leaderboard_gaps,
+    "submission_history": contest.submission_history,
+    "compare_submissions": contest.compare_submissions,
+    "evaluate_runs_by_model": evaluation.evaluate_runs_by_model,
+    "performance_over_time": evaluation.performance_over_time,
+    "learn_blend": evaluation.learn_blend,
     "validate_submission_files": uploads.validate_submission_files,
     "quarantine_submission_lines": uploads.quarantine_submission_lines,
     "audit_submissions": uploads.audit_submissions,

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreline.operators.ordered import running_totals
+from scoreline.session import shared_root
 
 CLIP = 1e-15
 
@@ -53,3 +54,15 @@ def binary_metrics(rows: DataFrame, by: Sequence[str], score: str = "score",
     return sums.select(
         *by, n.cast("bigint").alias("n"), F.col("positives").cast("bigint").alias("positives"),
         auc.alias("auc"), (F.col("loss") / n).alias("log_loss"), (F.col("sq") / n).alias("brier"))
+
+
+def monthly_metrics(on_hand: DataFrame) -> DataFrame:
+    """Per month of ``observed_at``: outcomes, those with a score, and the metrics of these."""
+    shared_root(on_hand.sparkSession)
+    rows = on_hand.select(F.trunc(F.to_date("observed_at"), "month").alias("month"), "score", "outcome").checkpoint()
+    months = rows.groupBy("month").agg(F.count("*").alias("n_outcomes"))
+    metrics = binary_metrics(rows.where(F.col("score").isNotNull()), ["month"])
+    none = F.lit(0).cast("bigint")
+    return months.join(metrics, "month", "left").select(
+        "month", "n_outcomes", F.coalesce("n", none).alias("n"), F.coalesce("positives", none).alias("positives"),
+        "auc", "log_loss", "brier")

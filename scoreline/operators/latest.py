@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreline.functions.scores import is_valid_score
+from scoreline.operators.sizing import broadcast_if_small
 
 KEY = ("run_id", "case_id")
 LATEST_COLUMNS = ("run_id", "case_id", "score", "scored_at", "ingested_at", "n_rows")
@@ -77,3 +78,32 @@ def merge_latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
         chosen.getField("scored_at").alias("scored_at"),
         chosen.getField("ingested_at").alias("ingested_at"),
     )
+
+
+def latest_per_family(valid: DataFrame, runs: DataFrame) -> DataFrame:
+    """(family, case_id, score): each model family's score from its most recently started run.
+
+    A family is a model name without one trailing revision such as ``-r4``.
+    Only runs that have a valid score for a case compete for it; ties go to the
+    larger run_id.  Runs that ``runs`` does not list are left out.
+    """
+    family = F.regexp_replace("model", r"-r[0-9]+\z", "").alias("family")
+    listed = broadcast_if_small(runs.select("run_id", "started_at", family))
+    return (valid.join(listed, "run_id").groupBy("family", "case_id")
+            .agg(F.max(F.struct("started_at", "run_id", "score")).alias("best"))
+            .select("family", "case_id", "best.score"))
+
+
+def scores_on_hand(predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Every outcome with the valid score that was current when it was observed, or null.
+
+    A row that arrived at or after ``observed_at`` was not on hand.  Columns:
+    case_id, observed_at, outcome, score.
+    """
+    arrived = predictions.where(is_valid_score("score")).select(
+        "case_id", "ingested_at", rank_key().alias("candidate"))
+    known = outcomes.select("case_id", "observed_at", "outcome").alias("o").join(
+        arrived.alias("a"), (F.col("o.case_id") == F.col("a.case_id"))
+        & (F.col("a.ingested_at") < F.col("o.observed_at")), "left")
+    return (known.groupBy("o.case_id", "observed_at", "outcome").agg(F.max("candidate").alias("best"))
+            .select("case_id", "observed_at", "outcome", "best.score"))

@@ -90,6 +90,17 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[str | Colum
     )
 
 
+def counts_around(rows: DataFrame, by: Sequence[str], score: str, counts: dict[str, Column]) -> DataFrame:
+    """Add to every row, for each named aggregate ``c``, its value over rows of other and equal scores.
+
+    ``<c>`` covers the rows of the same ``by`` group with the same score,
+    ``<c>_before`` those with a lower one and ``<c>_total`` the whole group.
+    ``rows`` is read twice and should be a checkpoint or a table.
+    """
+    distinct = rows.groupBy(*by, score).agg(*[value.alias(name) for name, value in counts.items()])
+    return rows.join(running_totals(distinct, by, [score], list(counts)), [*by, score])
+
+
 def running_last(df: DataFrame, order: Sequence[str], value: str,
                  slices: int | None = None) -> DataFrame:
     """Add ``<value>_last``: the last non-null ``value`` at or before each row in ``order``.

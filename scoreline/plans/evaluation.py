@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoreline.operators import submissions as sub_ops
 from scoreline.operators.calibration import recalibrate
-from scoreline.operators.evaluation import binary_metrics
-from scoreline.operators.latest import pick_latest, valid_only
+from scoreline.operators.evaluation import binary_metrics, monthly_metrics
+from scoreline.operators.latest import latest_per_family, pick_latest, scores_on_hand, valid_only
 from scoreline.operators.ranking import equal_count_bins
-from scoreline.operators.scoring import score_roster
+from scoreline.operators.scoring import score_all_cases
+from scoreline.operators.weighted_blend import learned_blend
 from scoreline.plans.params import latest_run
 from scoreline.plans.sql import LATEST_CTE, LINES_CTE, metrics_ctes
-from scoreline.session import shared_root
+from scoreline.session import fresh_folder, shared_root
+from scoreline.sinks.score_csv import write_scores
+from scoreline.sources.score_csv import read_scores
 from scoreline.sources.tables import Tables
 
 CALIBRATION_BINS = 10
@@ -40,6 +43,51 @@ RUN_METRICS_SQL = (f"WITH {LABELLED_CTE},{metrics_ctes('run_id, split', 'labelle
                    "SELECT * FROM metrics")
 
 
+def evaluate_runs_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model family and split: AUC, log loss and Brier score of its latest run's score per case."""
+    t = Tables(spark, folder)
+    scores = latest_per_family(valid_only(pick_latest(t.predictions)), t.runs)
+    labelled = scores.join(t.cases.select("case_id", "split"), "case_id").join(
+        t.outcomes.select("case_id", "outcome"), "case_id")
+    return binary_metrics(labelled, ["family", "split"])
+
+
+FAMILY_METRICS_SQL = f"""
+WITH {LATEST_CTE},
+families AS (SELECT run_id, started_at, regexp_replace(model, '-r[0-9]+$', '') AS family FROM runs),
+family_scores AS (
+    SELECT f.family, c.split, v.score, o.outcome,
+           row_number() OVER (PARTITION BY f.family, v.case_id ORDER BY f.started_at DESC, v.run_id DESC) AS i
+    FROM valid v JOIN families f ON v.run_id = f.run_id
+    JOIN cases c ON v.case_id = c.case_id JOIN outcomes o ON v.case_id = o.case_id
+),
+family_labelled AS (SELECT * FROM family_scores WHERE i = 1),{metrics_ctes('family, split', 'family_labelled', 'metrics')}
+SELECT * FROM metrics"""
+
+
+def performance_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month: how well the scores on hand before each outcome was observed predicted it."""
+    t = Tables(spark, folder)
+    return monthly_metrics(scores_on_hand(t.predictions, t.outcomes))
+
+
+MONTHLY_METRICS_SQL = f"""
+WITH candidates AS (
+    SELECT o.outcome, CAST(date_trunc('month', o.observed_at) AS DATE) AS month, p.score,
+           row_number() OVER (PARTITION BY o.case_id ORDER BY p.scored_at DESC NULLS LAST,
+                              p.ingested_at DESC, p.score DESC) AS i
+    FROM outcomes o LEFT JOIN predictions p
+      ON p.case_id = o.case_id AND p.ingested_at < o.observed_at
+     AND NOT isnan(p.score) AND p.score BETWEEN 0 AND 1
+),
+on_hand AS (SELECT * FROM candidates WHERE i = 1),
+scored AS (SELECT * FROM on_hand WHERE score IS NOT NULL),{metrics_ctes('month', 'scored', 'metrics')}
+SELECT t.month, t.n_outcomes, coalesce(m.n, 0) AS n, coalesce(m.positives, 0) AS positives,
+       m.auc, m.log_loss, m.brier
+FROM (SELECT month, count(*) AS n_outcomes FROM on_hand GROUP BY month) t
+LEFT JOIN metrics m ON t.month = m.month"""
+
+
 def calibration_bins(spark: SparkSession, folder: str) -> DataFrame:
     """Per run: predicted against observed outcome rate over ten equal-count score bins."""
     return equal_count_bins(labelled_scores(Tables(spark, folder)), CALIBRATION_BINS)
@@ -65,12 +113,16 @@ def recalibrate_scores(spark: SparkSession, folder: str) -> DataFrame:
     return recalibrate(valid, t.outcomes, t.cases, latest_run(t.runs))
 
 
-def submission_metrics(t: Tables, audited: DataFrame, files: DataFrame | None = None) -> DataFrame:
+def labelled_submissions(t: Tables, audited: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Scores of accepted uploads for cases with an outcome: submission_id, case_id, split, score, outcome."""
     rows = sub_ops.accepted_rows(t.submission_lines, audited, files).select(
         "submission_id", "case_id", "score")
-    labelled = rows.join(sub_ops.roster(t.cases).select("case_id", "split"), "case_id").join(
+    return rows.join(sub_ops.roster(t.cases).select("case_id", "split"), "case_id").join(
         t.outcomes.select("case_id", "outcome"), "case_id")
-    return binary_metrics(labelled, ["submission_id", "split"])
+
+
+def submission_metrics(t: Tables, audited: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    return binary_metrics(labelled_submissions(t, audited, files), ["submission_id", "split"])
 
 
 def evaluate_submissions(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +134,7 @@ def evaluate_submissions(spark: SparkSession, folder: str) -> DataFrame:
 
 SUBMISSION_LABELLED_CTE = f"""{LINES_CTE},
 sub_labelled AS (
-    SELECT p.submission_id, c.split, p.score, o.outcome
+    SELECT p.submission_id, p.case_id, c.split, p.score, o.outcome
     FROM parsed p
     JOIN audited a ON p.submission_id = a.submission_id AND a.accepted
     JOIN cases c ON p.case_id = c.case_id AND c.split IN ('public', 'private')
@@ -135,8 +187,15 @@ FROM best b JOIN counts c ON b.team = c.team"""
 
 
 
-
 def score_cases(spark: SparkSession, folder: str) -> DataFrame:
-    """A calibrated score for every public and private case: the content of a submission."""
+    """A calibrated score for every case, written as an ordered score-file folder and read back."""
+    t = Tables(spark, folder)
+    path = fresh_folder(spark, "case-scores")
+    write_scores(score_all_cases(valid_only(pick_latest(t.predictions)), t.outcomes, t.cases), path)
+    return read_scores(spark, path)
+
+
+def learn_blend(spark: SparkSession, folder: str) -> DataFrame:
+    """Public and private cases scored by a blend that weighs runs by what train outcomes taught."""
     t = Tables(spark, folder)
-    return score_roster(valid_only(pick_latest(t.predictions)), t.outcomes, t.cases)
+    return learned_blend(valid_only(pick_latest(t.predictions)), t.outcomes, t.cases)

@@ -6,6 +6,7 @@ rows and repeated keys.
 
 import pytest
 
+from scoreline.plans import contest as C
 from scoreline.plans import evaluation as E
 from scoreline.plans import exports as X
 from scoreline.plans import runs as R
@@ -31,6 +32,11 @@ PAIRS = {
     "calibration_bins": (E.calibration_bins, E.CALIBRATION_BINS_SQL),
     "evaluate_submissions": (E.evaluate_submissions, E.SUBMISSION_METRICS_SQL),
     "leaderboard": (E.leaderboard, E.LEADERBOARD_SQL),
+    "evaluate_runs_by_model": (E.evaluate_runs_by_model, E.FAMILY_METRICS_SQL),
+    "performance_over_time": (E.performance_over_time, E.MONTHLY_METRICS_SQL),
+    "submission_history": (C.submission_history, C.SUBMISSION_HISTORY_SQL),
+    "leaderboard_gaps": (C.leaderboard_gaps, C.LEADERBOARD_GAPS_SQL),
+    "compare_submissions": (C.compare_submissions, C.SUBMISSION_PAIRS_SQL),
     "validate_submission_files": (U.validate_submission_files, U.FILE_CHECKS_SQL),
     "quarantine_submission_lines": (U.quarantine_submission_lines, U.QUARANTINED_LINES_SQL),
     "audit_submissions": (U.audit_submissions, U.SUBMISSION_AUDIT_SQL),
