@@ -4,8 +4,8 @@ The model gives each text a score from sparse features, the terms it contains,
 and cuts that score at ordered thresholds: grade 0 is clean, 1 toxic, 2 severe.
 All thresholds share the term weights.  The expected grade is the severity.
 
-Labels only say toxic or not.  A toxic text counts as severe if terms typical of
-toxic texts are denser in it than in the median toxic text.
+Labels only say toxic or not.  A toxic text counts as severe if it holds more
+terms that are clearly typical of toxic texts than the median toxic text.
 """
 
 from __future__ import annotations
@@ -29,8 +29,11 @@ from scoreline.session import table_path
 MAX_LABELLED = 10_000
 #: Terms in fewer labelled documents are ignored.
 MIN_DOCUMENTS = 3
-#: A text is rejected from this severity on.
-REJECT_FROM = 0.5
+#: A text is rejected from this severity on.  It lies below 0.5 because held-out
+#: clean texts stay far lower, while toxic ones with a single slur do not.
+REJECT_FROM = 0.35
+#: Standard errors taken off a term's log ratio before it counts towards a grade.
+SURE = 2.0
 _WORD = re.compile(r"\w+")
 _PREFIXES = (5, 7)
 _MAX_KNOWN_WORDS = 200_000
@@ -116,8 +119,9 @@ def fit_terms(toxic: np.ndarray, lengths: np.ndarray, found: np.ndarray,
     with_term = np.bincount(columns, weights=toxic[rows], minlength=len(names))
     without = np.bincount(columns, minlength=len(names)) - with_term
     ratio = np.log((with_term + 0.5) / (toxic.sum() + 1)) - np.log((without + 0.5) / ((1 - toxic).sum() + 1))
-    density = np.bincount(rows, np.maximum(ratio, 0)[columns], len(toxic)) / np.maximum(lengths, 1)
-    grades = toxic + (toxic * (density > np.median(density[toxic == 1]))).astype(int)
+    clear = np.maximum(ratio - SURE * np.sqrt(1 / (with_term + 0.5) + 1 / (without + 0.5)), 0)
+    evidence = np.bincount(rows, clear[columns], len(toxic))
+    grades = toxic + (toxic * (evidence > np.median(evidence[toxic == 1]))).astype(int)
 
     weights, cuts = np.zeros(len(names)), np.array([1.0, 2.0])
     first, second = [np.zeros(len(names) + 2) for _ in range(2)]
