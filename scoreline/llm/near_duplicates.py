@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -38,14 +39,23 @@ from scoreline.operators.sizing import broadcast_if_small
 from scoreline.session import shared_root, table_path
 
 COORDINATES = 40
-#: Collisions that make a candidate.  Documents at a similarity of 0.85 have
-#: fewer with a probability of 0.00003.
-MATCHES = 24
+#: Most that the chance of missing a pair right at the threshold may be.
+MISSED = 0.00003
 BLOCK = 2048
 MAX_BROADCAST_ROWS = 2_000_000
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
+def least_matches(percent: int) -> int:
+    """Collisions that make a candidate: pairs at ``percent`` similarity rarely have fewer."""
+    p, missed = percent / 100, 0.0
+    for matches in range(COORDINATES):
+        missed += comb(COORDINATES, matches) * p ** matches * (1 - p) ** (COORDINATES - matches)
+        if missed > MISSED:
+            return max(1, matches)
+    return COORDINATES
+
+
 def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept, text_hash.
 
@@ -65,7 +75,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     ).checkpoint()
     nodes = (sketches.where("n_shingles > 0").groupBy("node")
              .agg(F.min("text_hash").alias("text_hash"), F.first("signature").alias("signature")))
-    members = _hub_members(nodes).checkpoint()
+    members = _hub_members(nodes, least_matches(percent)).checkpoint()
     links = _links(members, _sets_of(texts, members), percent).checkpoint()
     components = connected_components(links)
 
@@ -105,7 +115,7 @@ def _node(shingles: np.ndarray) -> bytes:
     return blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def _hub_members(nodes: DataFrame) -> DataFrame:
+def _hub_members(nodes: DataFrame, matches: int) -> DataFrame:
     """(node, text_hash, signature, hub): each node with the hubs of its prefix lists."""
     postings = nodes.select("node", F.posexplode("signature").alias("coordinate", "value"))
     shared = (postings.groupBy("coordinate", "value").agg(F.count("*").alias("frequency"))
@@ -115,9 +125,9 @@ def _hub_members(nodes: DataFrame) -> DataFrame:
                 .groupBy("node")
                 .agg(F.sort_array(F.collect_list(entry)).alias("entries"),
                      F.sum("frequency").alias("centrality"))
-                .where(F.size("entries") >= MATCHES)
+                .where(F.size("entries") >= matches)
                 .select("node", "centrality",
-                        F.explode(F.slice("entries", 1, F.size("entries") - MATCHES + 1)).alias("entry"))
+                        F.explode(F.slice("entries", 1, F.size("entries") - matches + 1)).alias("entry"))
                 .select("node", "centrality", "entry.coordinate", "entry.value"))
     hubs = (prefixes.groupBy("coordinate", "value")
             .agg(F.max(F.struct("centrality", "node")).alias("hub"), F.count("*").alias("size"))
@@ -201,7 +211,8 @@ def _compare_block(group: pd.DataFrame, percent: int) -> pd.DataFrame:
     order = np.argsort(elements, kind="stable")
     elements, owners = elements[order], np.repeat(np.arange(len(others)), lengths)[order]
 
-    prefix = COORDINATES - MATCHES + 1
+    matches = least_matches(percent)
+    prefix = COORDINATES - matches + 1
     places = {name: i for i, name in enumerate(names)}
     parts = np.where(linked, -1, np.arange(len(others)))
     left, right = [], []
@@ -209,7 +220,7 @@ def _compare_block(group: pd.DataFrame, percent: int) -> pd.DataFrame:
         counts = (signatures[:, :prefix] == signature[:prefix]).sum(axis=1)
         rows = np.flatnonzero(counts > 0)
         counts = counts[rows] + (signatures[rows, prefix:] == signature[prefix:]).sum(axis=1)
-        rows = rows[counts >= MATCHES]
+        rows = rows[counts >= matches]
         own = np.concatenate([extra, missing])
         starts, ends = np.searchsorted(elements, own), np.searchsorted(elements, own, side="right")
         hits = [owners[s:e] for s, e in zip(starts, ends) if e > s]
@@ -229,10 +240,10 @@ def _compare_block(group: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"node": left, "other": right}, dtype=object)
 
 
-def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """The documents that stay, one id of each linked group, all columns kept."""
+def drop_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
+    """The documents that stay, one id of each group linked from ``percent`` on, all columns kept."""
     gone = broadcast_if_small(
-        near_duplicates(documents).where("not kept")
+        near_duplicates(documents, percent).where("not kept")
         .select(F.col("doc_id").alias("gone_doc"), F.col("text_hash").alias("gone_text")), MAX_BROADCAST_ROWS)
     return documents.join(gone, documents["doc_id"].eqNullSafe(gone["gone_doc"])
                           & (F.xxhash64(documents["text"]) == gone["gone_text"]), "left_anti")

@@ -2,7 +2,7 @@
 
 import random
 
-from scoreline.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from scoreline.llm.near_duplicates import drop_near_duplicates, least_matches, near_duplicates
 
 
 def shingles(text):
@@ -60,5 +60,17 @@ def test_odd_rows(spark):
     assert sorted(r.node or "" for r in kept.collect()) == ["", "b", "b", "d"]
 
 
+def test_copies_between_80_and_85_percent_are_dropped(spark):
+    words = [f"w{i}" for i in range(104)]
+    # Of 100 shingles each, 90 are shared: a similarity of 90 / 110.
+    near = words[:50] + ["x"] + words[51:55] + ["y"] + words[56:]
+    far = words[:20] + ["x"] + words[21:50] + ["y"] + words[51:80] + ["z"] + words[81:]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(near)), (3, " ".join(far))],
+                                 "doc_id long, text string")
+    assert sorted(r.doc_id for r in drop_near_duplicates(docs).collect()) == [1, 3]
+    assert near_duplicates(docs).where("kept").count() == 3
+    assert (least_matches(80), least_matches(85), least_matches(100)) == (21, 24, 40)
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
