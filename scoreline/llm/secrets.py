@@ -30,6 +30,9 @@ _HINTS = {"assign": r"(?i)(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:
           "vendor": r"(?:gh[pousr]_|glpat-|xox[abprs]-|sk_live_|AIza|eyJ)[A-Za-z0-9_.-]{20}"}
 #: A value that this many owners have is a copied example.
 EXAMPLE_OWNERS = 5
+#: Neighbouring letters that words do not have, or hardly ever.
+_UNLIKELY = ("[Bb][qx]|[Cc][bfgjpvwx]|[DdGgHhKkLlMmPpTt]x|[DdFfGgHhKkMmPpTtWwYyZz]q|[Ff][vxz]|[Gg]v|[Jj][b-df-hj-np-tv-z]"
+             "|[Qq][a-tv-z]|[Ss]x|[Vv][b-df-hj-kmnpqtwxz]|[Ww][vx]|[Xx][dgjkmnrvxz]|[Zz][jx]")
 MASK = "[secret]"
 
 
@@ -65,12 +68,29 @@ def _looks_random(value: Column) -> Column:
             & (F.size(F.array_distinct(F.split(value, ""))) >= 10))
 
 
+def _looks_chosen(value: Column) -> Column:
+    """Whether an assigned value of any length is more than plain words or a round number.
+
+    Digits count with letters beside them or with three different characters.
+    Values without digits count if their capitals come too often for joined
+    names (``userId``), if they have no vowel or if their letters do not go
+    together.  A password that is itself an ordinary word cannot be told from one.
+    """
+    letters = F.regexp_replace(value, "[^A-Za-z]", "")
+    capitals = F.regexp_count(value, F.lit("[A-Z]+"))
+    spelled = F.when(value == F.upper(value), F.lower(value)).otherwise(value)
+    return F.when(value.rlike("[0-9]"), value.rlike("[A-Za-z]") | (F.size(F.array_distinct(F.split(value, ""))) >= 3)
+                  ).otherwise((F.length(letters) >= 6) & (
+                      ((capitals > 1) & (F.length(letters) < 3 * capitals) & value.rlike("[a-z]"))
+                      | ~value.rlike("(?i)[aeiouy]") | spelled.rlike(_UNLIKELY)))
+
+
 def find_secrets(documents: DataFrame, repository: str = "doc_id", owner: str = "source") -> DataFrame:
     """One row per document: doc_id, text_hash and ``spans``.
 
     ``spans`` is an array of (start, kind, end, live), ordered by start and
     kind, with ends exclusive and all positions in code points.  ``live`` says
-    that the value looks random and that fewer than ``EXAMPLE_OWNERS`` owners
+    that the value looks random (for assigned values: not like plain words) and that fewer than ``EXAMPLE_OWNERS`` owners
     have it; values found in one repository only have one owner.  Kinds beyond
     ``BASE_KINDS`` are reported only if live.  A null text counts as empty; a
     null owner or repository counts as none.  ``text_hash`` is ``xxhash64`` of
@@ -97,7 +117,10 @@ def find_secrets(documents: DataFrame, repository: str = "doc_id", owner: str =
     base = [list(PATTERNS).index(kind) for kind in BASE_KINDS]
     judged = (candidates.join(broadcast_if_small(copied), "value_hash", "left")
               .select("row", F.struct("span.start", "span.kind", "span.end",
-                                      (F.col("copied").isNull() & _looks_random(F.col("span.value")))
+                                      (F.col("copied").isNull() & (
+                                          _looks_random(F.col("span.value"))
+                                          | (F.col("span.kind") == list(PATTERNS).index("assign"))
+                                          & _looks_chosen(F.col("span.value"))))
                                       .alias("live")).alias("span"))
               .where(F.col("span.kind").isin(base) | F.col("span.live"))
               .groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("spans")))

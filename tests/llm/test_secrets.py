@@ -62,3 +62,16 @@ def test_odd_rows_and_masking(spark):
     assert mask_secrets(docs).columns == docs.columns
     assert mask_secrets(docs).count() == docs.count()
     assert find_secrets(docs.limit(0)).count() == 0
+
+
+def test_assigned_values_of_any_length_and_kind(spark):
+    # All of these passwords are made up for the test.
+    secret = ["Xk7pQ2", "hunter2", "846291", "QwErTyUiOp", "kXqPwZ", "qmxkvotrjl", "BCDFGHKL", "7391048265012"]
+    plain = ["required", "Password", "REQUIRED", "getUserName", "userId", "process.env.DB_PASSWORD", "Rechtschreibung",
+             "contrasena", "quelquefois", "000000", "------", "APIKey"]
+    docs = spark.createDataFrame([(i, f"password = {value}", f"owner{i}") for i, value in enumerate(secret + plain)]
+                                 + [(100 + i, "password = Ab3dE6", f"owner{i}") for i in range(5)],
+                                 "doc_id long, text string, source string")
+    masked = [r.text for r in mask_secrets(docs).orderBy("doc_id").collect()]
+    assert masked == (["[secret]"] * len(secret) + [f"password = {value}" for value in plain]
+                      + ["password = Ab3dE6"] * 5)
