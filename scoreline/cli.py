@@ -15,7 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from scoreline.plans import contest, evaluation, exports, runs, uploads
+from scoreline.plans import contest, evaluation, exports, runs, studies, uploads
 
 QUERIES = {
     "project_scores": runs.project_scores,
@@ -34,6 +34,9 @@ QUERIES = {
     "run_coverage": runs.run_coverage,
     "score_drift": runs.score_drift,
     "arrival_delays": runs.arrival_delays,
+    "auc_intervals": studies.auc_intervals,
+    "select_runs": studies.select_runs,
+    "outcome_delay": studies.outcome_delay,
     "evaluate_runs": evaluation.evaluate_runs,
     "calibration_bins": evaluation.calibration_bins,
     "recalibrate_scores": evaluation.recalibrate_scores,
@@ -43,6 +46,7 @@ QUERIES = {
     "leaderboard_gaps": contest.leaderboard_gaps,
     "submission_history": contest.submission_history,
     "compare_submissions": contest.compare_submissions,
+    "repair_submissions": uploads.repair_submissions,
     "evaluate_runs_by_model": evaluation.evaluate_runs_by_model,
     "performance_over_time": evaluation.performance_over_time,
     "learn_blend": evaluation.learn_blend,

@@ -10,6 +10,7 @@ from scoreline.plans import contest as C
 from scoreline.plans import evaluation as E
 from scoreline.plans import exports as X
 from scoreline.plans import runs as R
+from scoreline.plans import studies as S
 from scoreline.plans import uploads as U
 from tests.frames import assert_same_rows, data_folder, duck, duck_rows, spark_rows
 
@@ -34,6 +35,7 @@ PAIRS = {
     "leaderboard": (E.leaderboard, E.LEADERBOARD_SQL),
     "evaluate_runs_by_model": (E.evaluate_runs_by_model, E.FAMILY_METRICS_SQL),
     "performance_over_time": (E.performance_over_time, E.MONTHLY_METRICS_SQL),
+    "outcome_delay": (S.outcome_delay, S.OUTCOME_DELAY_SQL),
     "submission_history": (C.submission_history, C.SUBMISSION_HISTORY_SQL),
     "leaderboard_gaps": (C.leaderboard_gaps, C.LEADERBOARD_GAPS_SQL),
     "compare_submissions": (C.compare_submissions, C.SUBMISSION_PAIRS_SQL),
@@ -41,6 +43,7 @@ PAIRS = {
     "quarantine_submission_lines": (U.quarantine_submission_lines, U.QUARANTINED_LINES_SQL),
     "audit_submissions": (U.audit_submissions, U.SUBMISSION_AUDIT_SQL),
     "team_submission_stats": (U.team_submission_stats, U.TEAM_STATS_SQL),
+    "repair_submissions": (U.repair_submissions, U.REPAIRED_ROWS_SQL),
     "export_scores": (X.export_scores, X.EXPORTED_SCORES_SQL),
     "merge_scores": (X.merge_scores, X.MERGED_SCORES_SQL),
 }
