@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
 import numpy as np
 
-#: Elements whose contents are never text of the page.
-_SILENT = "script|style|noscript|template|svg|head|title|textarea|select|button|iframe|object|canvas|math"
+#: Elements whose contents are never text of the page; those of the first row are not markup either.
+_RAW = frozenset("script style title textarea".split())
+_SILENT = _RAW | frozenset("noscript template svg select button iframe object canvas math".split())
+#: Quantifiers are possessive and every tag ends at the end of the page, so each character is read once.
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<silent>{_SILENT})\b[^>]*>.*?(?:</(?P=silent)\s*>|\Z)"
-    r"""|<(?P<close>/?)(?P<tag>[a-z][a-z0-9-]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""",
-    re.IGNORECASE | re.DOTALL)
+    r"""<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*+)
+    (?P<attributes>(?:[\s/=]++|[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*"|'[^']*'|[^\s>]*+))?)*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""",
+    re.IGNORECASE | re.DOTALL | re.VERBOSE)
 #: Elements that run inside a block; every other element makes a block of its own.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter nobr output "
@@ -71,7 +74,8 @@ class Page:
             gathered.clear()
             linked = 0
 
-        for token in _TOKEN.finditer(html):
+        endless: set[str] = set()
+        while token := _TOKEN.search(html, at):
             if token.start() > at:
                 gathered.append(html[at:token.start()])
                 linked += in_link * (token.start() - at)
@@ -79,6 +83,14 @@ class Page:
             tag = (token["tag"] or "").lower()
             if not tag:
                 continue
+            if tag in _SILENT:
+                if not token["close"] and (tag in _RAW or not token["attributes"].endswith("/")) and tag not in endless:
+                    end = re.compile(rf"</{tag}\b[^>]*+(?:>|\Z)", re.IGNORECASE).search(html, at)
+                    if end or tag in _RAW:
+                        at = end.end() if end else len(html)
+                    else:
+                        endless.add(tag)
+                continue
             if tag in _INLINE:
                 if tag == "br":
                     gathered.append(" ")
@@ -92,7 +104,7 @@ class Page:
                     if self.blocks[stack[level]].tag == tag:
                         del stack[level:]
                         break
-            elif tag not in _VOID and tag not in ("html", "body"):
+            elif tag not in _VOID and tag not in ("html", "head", "body"):
                 top = self.blocks[stack[-1]].tag
                 if len(stack) > 1 and (top == "p" or top in _CLOSES.get(tag, ())):
                     stack.pop()
@@ -133,9 +145,9 @@ class Page:
         found = np.array(rows, dtype=float)
         for block in blocks:
             tags = [blocks[c].tag for c in block.children]
-            counts = {tag: tags.count(tag) for tag in set(tags)} if len(tags) < 1000 else {}
+            counts = Counter(tags)
             for place, (child, tag) in enumerate(zip(block.children, tags)):
-                found[child, 6:8] = place / len(tags), counts.get(tag, len(tags)) / len(tags)
+                found[child, 6:8] = place / len(tags), counts[tag] / len(tags)
         return found
 
     def article(self, log_odds: np.ndarray) -> str:

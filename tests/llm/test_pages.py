@@ -1,10 +1,11 @@
 """Main texts of generated and hand-made pages, all made up for the tests."""
 
 import random
+import time
 
 import pytest
 
-from scoreline.llm.dom import Page
+from scoreline.llm.dom import FEATURES, Page
 from scoreline.llm.page_grammar import ARTICLE_MARK, training_page
 from scoreline.llm.page_text import extract_pages, fit_blocks, main_texts
 
@@ -29,6 +30,10 @@ def test_pages_not_seen_in_training():
     ("<div id=top-menu><ul><li><a>x</a></ul></div><div class=post><p>" + LONG + "</p></div><div class='sidebar'><p>" + LONG
      + "</p></div><form><p>Your mail</p><input></form>", LONG.strip()),
     ("<article><script>var t='</p><p>no</p>';</script><style>p{}</style><!-- <p>no</p> --><p>a\n\t b</p></article", "a b"),
+    ("<html><head><title>No</title><meta charset=utf-8><link href=x><body><article><p>" + LONG + "</article>", LONG.strip()),
+    ("<article><p>One.<svg width=1 /> Two.</p><svg><text>no</text></svg><p>" + LONG + "<button>no</button></p></article>",
+     "One. Two.\n" + LONG.strip()),
+    ("<article><p data-x=it's>" + LONG + "</p><p title='a > b' class=\"x>y\">End.</p></article>", LONG.strip() + "\nEnd."),
 ])
 def test_hand_made_pages(html, text):
     assert main_texts([html], fit_blocks()) == [text]
@@ -45,3 +50,16 @@ def test_odd_rows(spark):
     assert texts[1] == texts[2] == "" and texts[3] == texts[4] == LONG.strip()
     assert all(r.n_chars == len(r.text) for r in found) and texts[5].count("\n") == 4999
     assert extract_pages(pages.limit(0), fit_blocks()).count() == 0
+
+
+@pytest.mark.parametrize("part", ["<p class=\"a>b ", "<p ", "<p a='", "<button>", "<svg ", "<!", "</", "<p a=\"'", "<a b='c\"", "<", "&"])
+def test_time_grows_with_the_page_only(part):
+    start = time.process_time()
+    Page(part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 20
+
+
+def test_sibling_shares_do_not_depend_on_their_number():
+    for n in (998, 1002):
+        page = Page("<div>" + "<p>x</p><ul></ul>" * (n // 2) + "</div>")
+        assert set(page.features()[2:, FEATURES.index("same_tag")]) == {0.5}
