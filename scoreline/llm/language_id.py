@@ -15,21 +15,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreline.llm.piece_tokenizer import MODEL_FILE, SPACE, read_model
 from scoreline.operators.sizing import broadcast_if_small
 from scoreline.session import table_path
 
-#: Labelled documents per language that a fit reads (on average, drawn by a hash
-#: of their ids), and how many of their words it uses, the most frequent first.
+#: Labelled documents per language that a fit reads (on average, drawn by a hash of their ids).
 MAX_LABELLED = 2000
-MAX_WORDS = 30_000
 UNDETERMINED = "und"
 FOLDS, HELD_OUT_FOLD = 4, 2
 _WORD = re.compile(r"[^\W\d_]+")
-_LONGEST_PART = 24
+#: Letters after which sums are scaled, since those of long words are too small for a float.
+_SCALED_EVERY = 32
+#: Letters of words handled together, each counted with the length of the longest.
+_LETTERS_AT_ONCE = 200_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -42,7 +43,7 @@ class Segments:
         width = int(self.lengths.max())
         codes = np.frombuffer("".join(w.ljust(width, "\0") for w in marked).encode("utf-32-le", "surrogatepass"),
                               np.uint32).reshape(len(marked), width).astype(np.uint64) + np.uint64(1)
-        self.width = width
+        self.width, self.longest = width, longest
         self.steps: list[tuple[int, int, np.ndarray, np.ndarray]] = []
         for start in range(width):
             inside = np.flatnonzero(self.lengths > start)
@@ -56,30 +57,58 @@ class Segments:
                 elif known.any():
                     self.steps.append((start, length, inside[known], place[known]))
 
-    def forward(self, chances: np.ndarray) -> np.ndarray:
-        """Summed chance of the first n characters: (width + 1, words, languages)."""
+    def forward(self, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
+        """Summed chance of the first n characters, (width + 1, words, languages), and its log scale.
+
+        The scale is None if no word is long enough to need one.
+        """
         sums = np.zeros((self.width + 1, len(self.lengths), chances.shape[1]))
         sums[0] = 1
+        scale = np.zeros_like(sums) if self.width > _SCALED_EVERY else None
         for start, length, rows, pieces in self.steps:
+            if length == 1 and start and start % _SCALED_EVERY == 0:
+                ahead = sums[start:start + self.longest]
+                largest = ahead.max(axis=0)
+                largest[largest == 0] = 1
+                ahead /= largest
+                scale[start] = np.log(largest)
             sums[start + length, rows] += sums[start, rows] * chances[pieces]
-        return sums
+        return sums, None if scale is None else scale.cumsum(axis=0)
 
-    def chance(self, chances: np.ndarray) -> np.ndarray:
-        return self.forward(chances)[self.lengths, np.arange(len(self.lengths))]
+    def log_chance(self, chances: np.ndarray) -> np.ndarray:
+        """Log of the summed chance of each word in each language."""
+        sums, scale = self.forward(chances)
+        ends = self.lengths, np.arange(len(self.lengths))
+        return np.log(sums[ends]) + (0 if scale is None else scale[ends])
 
     def expected(self, chances: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Expected number of uses of each piece, for one language."""
-        ahead, every = self.forward(chances)[:, :, 0], np.arange(len(self.lengths))
+        sums, scale = self.forward(chances)
+        ahead, every = sums[:, :, 0], np.arange(len(self.lengths))
         behind = np.zeros_like(ahead)
         behind[self.lengths, every] = 1
         weight, uses = counts / ahead[self.lengths, every], np.zeros(len(chances))
         for start, length, rows, pieces in reversed(self.steps):
             through = chances[pieces, 0] * behind[start + length, rows]
+            if scale is not None:
+                through *= np.exp(scale[start, rows, 0] - scale[start + length, rows, 0])
             behind[start, rows] += through
             uses += np.bincount(pieces, ahead[start, rows] * through * weight[rows], len(chances))
         return uses
 
 
+def _by_length(words: Sequence[str]) -> Iterator[np.ndarray]:
+    """Places of the words in groups of similar length and bounded size."""
+    lengths = np.array([len(w) for w in words])
+    order, start = np.argsort(lengths, kind="stable"), 0
+    while start < len(order):
+        # The longest of a group sets its width, so widen the group while it fits.
+        widths = lengths[order[start:start + _LETTERS_AT_ONCE]] + 1
+        size = max(1, int((widths * np.arange(1, len(widths) + 1) <= _LETTERS_AT_ONCE).sum()))
+        yield order[start:start + size]
+        start += size
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -90,10 +119,8 @@ class LanguageModel:
     def log_chances(self, words: list[str]) -> np.ndarray:
         """Log probability of each word in each language."""
         found = np.empty((len(words), len(self.languages)))
-        order = sorted(range(len(words)), key=lambda i: len(words[i]))
-        for start in range(0, len(order), 8192):
-            part = order[start:start + 8192]
-            found[part] = np.log(Segments([words[i] for i in part], self.hashes, self.longest).chance(self.chances))
+        for part in _by_length(words):
+            found[part] = Segments([words[i] for i in part], self.hashes, self.longest).log_chance(self.chances)
         return found
 
 
@@ -104,13 +131,6 @@ def _piece_hash(piece: str) -> int:
     return value
 
 
-def _parts(text: str) -> list[str]:
-    """Lower-case words; words of more than 24 letters in parts of that length."""
-    return [part for word in _WORD.findall(text.lower()) for part in
-            ([word] if len(word) <= _LONGEST_PART else
-             [word[i:i + _LONGEST_PART] for i in range(0, len(word), _LONGEST_PART)])]
-
-
 def fit_languages(labelled: DataFrame, pieces: Sequence[str], rounds: int = 4) -> LanguageModel:
     """Fit piece probabilities on ``labelled`` (doc_id, text, lang); null texts and languages are ignored."""
     # The share to read follows from a count, so no text is moved to pick the sample.
@@ -118,21 +138,18 @@ def fit_languages(labelled: DataFrame, pieces: Sequence[str], rounds: int = 4) -
     shares = usable.groupBy("lang").agg((F.lit(MAX_LABELLED) / F.count("*")).alias("share"))
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     sample = usable.join(broadcast_if_small(shares), "lang").where(drawn < F.col("share")).select("lang", "text")
-    frequent = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     words = (sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
-             .where(F.char_length("word") <= _LONGEST_PART)
-             .groupBy("lang", "word").agg(F.count("*").alias("n"))
-             .withColumn("place", F.row_number().over(frequent)).where(F.col("place") <= MAX_WORDS)
-             .orderBy("lang", "word").toPandas())
+             .groupBy("lang", "word").agg(F.count("*").alias("n")).orderBy("lang", "word").toPandas())
     hashes = np.array(sorted(set(map(_piece_hash, pieces))), dtype=np.uint64)
     longest = max(map(len, pieces))
     languages = sorted(words["lang"].unique())
     chances = np.full((len(hashes) + 1, len(languages)), 1 / len(hashes))
     for column, language in enumerate(languages):
         own = words[words["lang"] == language]
-        segments = Segments(own["word"].tolist(), hashes, longest)
+        found, n = own["word"].tolist(), own["n"].to_numpy(float)
+        groups = [(Segments([found[i] for i in part], hashes, longest), n[part]) for part in _by_length(found)]
         for _ in range(rounds):
-            uses = segments.expected(chances[:, [column]], own["n"].to_numpy(float)) + 0.05
+            uses = sum(group.expected(chances[:, [column]], counts) for group, counts in groups) + 0.05
             chances[:, column] = uses / uses.sum()
     chances[-1] = 1e-7
     return LanguageModel(languages, hashes, longest, chances)
@@ -148,7 +165,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbers: dict[str, int] = {}
-            rows = [[numbers.setdefault(w, len(numbers)) for w in _parts(text.as_py() or "")] for text in batch["text"]]
+            rows = [[numbers.setdefault(w, len(numbers)) for w in _WORD.findall((text.as_py() or "").lower())] for text in batch["text"]]
             chances = model.log_chances(list(numbers)) if model.languages else None
             names, scores = [], []
             for text, row in zip(batch["text"], rows):

@@ -1,6 +1,8 @@
 """Tokenizer, language and vector operators on odd rows and against direct computation."""
 
+import math
 import os
+from functools import cache
 
 import numpy as np
 import pytest
@@ -48,14 +50,24 @@ def test_forward_pass_sums_all_segmentations():
     chance = {_piece_hash(p): 1 / (i + 2) for i, p in enumerate(pieces)}
     chances = np.array([[chance[int(h)]] for h in hashes] + [[1e-7]])
 
+    @cache
     def total(text):
         return 1.0 if not text else sum(
             (chance[_piece_hash(text[:n])] if text[:n] in pieces else 1e-7 if n == 1 else 0) * total(text[n:])
             for n in range(1, len(text) + 1))
 
-    words = ["abab", "b", "axba"]
-    found = Segments(words, hashes, 3).chance(chances)[:, 0]
-    assert found == pytest.approx([total("▁" + w) for w in words])
+    words = ["abab", "b", "axba", "abba" * 10, "xyz" * 13]
+    segments = Segments(words, hashes, 3)
+    assert segments.log_chance(chances)[:, 0] == pytest.approx([math.log(total("▁" + w)) for w in words])
+    # The expected uses are the slopes of the log chance.
+    counts, step = np.array([1.0, 2, 3, 4, 5]), 1e-6
+    for piece in range(len(chances)):
+        more = chances.copy()
+        more[piece] *= 1 + step
+        slope = counts @ (segments.log_chance(more) - segments.log_chance(chances))[:, 0] / step
+        assert segments.expected(chances, counts)[piece] == pytest.approx(slope, rel=1e-3, abs=1e-4)
+    # Sums of very long words are too small for a float.
+    assert Segments(["abba" * 5000], hashes, 3).log_chance(chances)[0, 0] < -5000
 
 
 def test_language_accuracy_and_odd_rows(spark):
