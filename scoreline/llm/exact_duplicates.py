@@ -81,15 +81,16 @@ def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     Rows that repeat a doc_id and its text are reduced to one as well.
     """
     decided = exact_duplicates(documents)
+    # Longer than any column of the documents, so the names are free.
+    digest, gone_doc, gone_text, stay = ("_".join([*documents.columns, part]) for part in ("digest", "doc", "text", "stay"))
     gone = broadcast_if_small(
-        decided.groupBy(F.col("doc_id").alias("gone_doc"), F.col("text_sha256").alias("gone_text"))
-        .agg(F.count_if("kept").alias("stay"), F.count("*").alias("rows"))
-        .where("stay = 0 or rows > 1"), MAX_BROADCAST_ROWS)
-    digest = "_".join([*documents.columns, "digest"])
+        decided.groupBy(F.col("doc_id").alias(gone_doc), F.col("text_sha256").alias(gone_text))
+        .agg(F.count_if("kept").alias(stay), F.count("*").alias("rows"))
+        .where((F.col(stay) == 0) | (F.col("rows") > 1)).drop("rows"), MAX_BROADCAST_ROWS)
     digested = documents.withColumn(digest, _digest())
-    matches = F.col("doc_id").eqNullSafe(F.col("gone_doc")) & (F.col(digest) == F.col("gone_text"))
+    matches = F.col("doc_id").eqNullSafe(F.col(gone_doc)) & (F.col(digest) == F.col(gone_text))
     unique = digested.join(gone, matches, "left_anti")
-    repeated = digested.join(gone.where("stay > 0"), matches, "left_semi").dropDuplicates(["doc_id", digest])
+    repeated = digested.join(gone.where(F.col(stay) > 0), matches, "left_semi").dropDuplicates(["doc_id", digest])
     return unique.unionByName(repeated).drop(digest)
 
 

@@ -107,6 +107,21 @@ def byte_sequences(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", F.octet_length("text").cast("long").alias("n_tokens"))
 
 
+def pack_texts(documents: DataFrame, lengths: Sequence[int] = LENGTHS,
+               cost: Callable[[int], float] = sequence_cost) -> DataFrame:
+    """Pack the texts of ``documents`` (doc_id, text) for a byte-level model.
+
+    Returns the columns of ``pack`` and ``tokens``, the UTF-8 bytes of each piece.  The
+    pieces of a bin in the order of ``bin_start`` are one training sequence.  Null and
+    empty texts have no tokens and give no piece.
+    """
+    keyed = documents.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", F.col("text").cast("binary").alias("bytes"))
+    packed = pack(keyed.select(F.col("row_key").alias("doc_id"), F.octet_length("bytes").alias("n_tokens")), lengths, cost)
+    # Repeated rows are packed one by one and share their bytes.
+    return packed.withColumnRenamed("doc_id", "row_key").join(keyed.dropDuplicates(["row_key"]), "row_key").select(
+        "doc_id", *packed.columns[1:], F.expr("substring(bytes, int(start) + 1, int(n_tokens))").alias("tokens"))
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack the whole documents table for a byte-level model."""
     return pack(byte_sequences(spark.read.parquet(table_path(folder, "documents"))))

@@ -134,13 +134,15 @@ def mask_secrets(documents: DataFrame, repository: str = "doc_id", owner: str =
     ``n_chars``, where present, follows the new length.  Overlapping spans
     become one marker.  Copied examples and all other text stay as they are.
     """
+    # Longer than any column of the documents, so the names are free.
+    secret_doc, secret_text, secret_spans = ("_".join([*documents.columns, part]) for part in ("doc", "text", "spans"))
     found = (find_secrets(documents, repository, owner)
-             .select(F.col("doc_id").alias("secret_doc"), F.col("text_hash").alias("secret_text"),
-                     F.filter("spans", lambda s: s["live"]).alias("secret_spans"))
-             .where(F.size("secret_spans") > 0).dropDuplicates(["secret_doc", "secret_text"]))
+             .select(F.col("doc_id").alias(secret_doc), F.col("text_hash").alias(secret_text),
+                     F.filter("spans", lambda s: s["live"]).alias(secret_spans))
+             .where(F.size(secret_spans) > 0).dropDuplicates([secret_doc, secret_text]))
     marked = documents.join(
         broadcast_if_small(found),
-        documents["doc_id"].eqNullSafe(F.col("secret_doc")) & (F.xxhash64(documents["text"]) == F.col("secret_text")),
+        documents["doc_id"].eqNullSafe(F.col(secret_doc)) & (F.xxhash64(documents["text"]) == F.col(secret_text)),
         "left")
     text = documents["text"]
 
@@ -150,9 +152,9 @@ def mask_secrets(documents: DataFrame, repository: str = "doc_id", owner: str =
         return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
                         F.when(fresh, F.concat(done["text"], gap, F.lit(MASK))).otherwise(done["text"]).alias("text"))
 
-    masked = F.aggregate("secret_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
+    masked = F.aggregate(secret_spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
                          lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.char_length(text))))
-    hit = F.col("secret_spans").isNotNull()
+    hit = F.col(secret_spans).isNotNull()
     changed = {"text": F.when(hit, masked).otherwise(text)}
     if "n_chars" in documents.columns:
         changed["n_chars"] = F.when(hit, F.char_length(masked)).otherwise(documents["n_chars"]).cast(
