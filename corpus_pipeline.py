@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoreline.llm.exact_duplicates import drop_exact_duplicates
 from scoreline.llm.near_duplicates import drop_near_duplicates
-from scoreline.llm.packing import byte_sequences, pack
+from scoreline.llm.packing import pack_texts
 from scoreline.llm.secrets import mask_secrets
 from scoreline.llm.toxicity import drop_toxic, fit_severity
 from scoreline.session import fresh_folder, table_path
@@ -35,8 +35,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay out all texts as training sequences of the permitted lengths."""
-    return pack(byte_sequences(docs))
+    """Lay out all texts, secrets masked, as training sequences of the permitted lengths."""
+    return pack_texts(docs)
 
 
 STAGES = [
@@ -49,7 +49,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply every stage to the documents table and return the packed sequences."""
+    """Apply every stage to the documents table and return the packed sequences.
+
+    There is a row per piece of a text with its bytes (``tokens``) and its place in its
+    sequence (``bin_id``, ``bin_start``).  Null and empty texts pass the first stages, except
+    that only one of them stays, and have no piece.  An empty table gives no rows.
+    """
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
         folder = fresh_folder(spark, "corpus-" + name.replace(" ", "-"))

@@ -34,7 +34,7 @@ def score_all_cases(valid: DataFrame, outcomes: DataFrame, cases: DataFrame) ->
     target = cases.select("case_id").join(blended, "case_id", "left")
     scored = target.where(F.col("score").isNotNull())
     scored = (scored.withColumn("calibrated", F.lit(base_rate).cast("double")) if train.isEmpty()
-              else apply_blocks(scored, isotonic_blocks(train)))
+              else apply_blocks(scored, isotonic_blocks(train).checkpoint()))
     unscored = target.where(F.col("score").isNull()).select(
         "case_id", F.lit(base_rate).cast("double").alias("calibrated"))
     return scored.select("case_id", "calibrated").unionByName(unscored).select(

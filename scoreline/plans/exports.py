@@ -43,9 +43,9 @@ WHERE run_id = {LATEST_RUN_SQL}
 
 
 def merge_cutoff(predictions: DataFrame):
-    """A cutoff time 80% of the way from the first to the last arrival."""
+    """A cutoff time 80% of the way from the first to the last arrival; null for an empty table."""
     bounds = predictions.agg(F.min("ingested_at").alias("lo"), F.max("ingested_at").alias("hi")).first()
-    return bounds.lo + (bounds.hi - bounds.lo) * MERGE_CUTOFF_SHARE
+    return None if bounds.lo is None else bounds.lo + (bounds.hi - bounds.lo) * MERGE_CUTOFF_SHARE
 
 
 def merge_scores(spark: SparkSession, folder: str) -> DataFrame:
