@@ -7,13 +7,15 @@ They then hold all that a phrase needs: its count, those of its parts, and
 those of the longer phrases that contain it.
 
 A phrase is only as frequent as its least frequent part.  So words are counted
-first, then pairs of frequent words, then longer phrases whose pairs are all frequent.
+first, then pairs of frequent words, then three words whose pairs are frequent, and then
+longer phrases.
 What is frequent is looked up in a bitmap of fixed size, which may let a rare part
 through but never drops a frequent one.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -37,7 +39,7 @@ PARTS = 64
 #: Frequent prefixes have only words that make up one in so many of all words.
 HOT_ONE_IN = 2000
 FILTER_BITS = 2**27
-_CHUNK = 2_000_000
+_CHUNK, _DISTINCT = 5_000_000, 500_000
 _BREAK = b"\xff"
 #: Maps A-Z to lower case, ends of pieces to a byte that UTF-8 never has, and tabs to spaces.
 _BYTES = bytes(_BREAK[0] if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -48,42 +50,58 @@ def _words(text: bytes) -> list[bytes]:
     return text.translate(_BYTES).replace(_BREAK, b" \xff ").split()
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
-    """Words and ends of pieces of many texts of one language at a time."""
-    waiting: dict[str, list[bytes]] = {}
+def count_words(texts: DataFrame) -> DataFrame:
+    """(lang, word, n) for every word of ``texts`` (lang, text); a null word has the total."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def table() -> Iterator[pa.RecordBatch]:
+            for lang, counts in seen.items():
+                del counts[_BREAK]
+                words = [*counts, None]
+                n = [*counts.values(), counts.total()]
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(words)), pa.array(words, pa.binary()).cast(pa.string()),
+                                                  pa.array(n)], names=["lang", "word", "n"])
+
+        seen: dict[str, Counter[bytes]] = {}
+        for batch in batches:
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary())):
+                seen.setdefault(lang, Counter()).update(_words(text.as_py() or b""))
+            if sum(map(len, seen.values())) > _DISTINCT:
+                yield from table()
+                seen.clear()
+        yield from table()
+
+    return (texts.mapInArrow(count, "lang string, word string, n bigint")
+            .groupBy("lang", "word").agg(F.sum("n").alias("n")))
+
+
+def _with_keys(words: DataFrame) -> DataFrame:
+    """``words`` (lang, word, n) with the hash of each word as ``key``."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            keys = np.array([hashes[w] for w in batch["word"].cast(pa.binary()).to_pylist()], np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys.view(np.int64))], names=["lang", "word", "n", "key"])
+
+    return words.select("lang", "word", "n").mapInArrow(add, "lang string, word string, n bigint, key bigint")
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
+    """Word hashes of many texts of one language at a time, with 0 at the end of a piece."""
+    hashes = WordHashes()
+    end = np.uint64(hashes[_BREAK])
+    waiting: dict[str, list[np.ndarray]] = {}
     size = 0
     for batch in batches:
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary())):
             words = [*_words(text.as_py() or b""), _BREAK]
-            waiting.setdefault(lang, []).extend(words)
-            size += len(words)
+            values = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+            values[values == end] = 0
+            waiting.setdefault(lang, []).append(values)
+            size += len(values)
             if size >= _CHUNK:
-                yield from waiting.items()
+                yield from ((lang, np.concatenate(parts)) for lang, parts in waiting.items())
                 waiting, size = {}, 0
-    yield from waiting.items()
-
-
-def _hashed(words: list[bytes], hashes: WordHashes) -> np.ndarray:
-    """Word hashes, with 0 for the end of a piece."""
-    values = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    values[values == np.uint64(hashes[_BREAK])] = 0
-    return values
-
-
-def count_words(texts: DataFrame) -> DataFrame:
-    """(lang, key, word, n) for every word of ``texts`` (lang, text); ``key`` is its hash."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for lang, words in _chunks(batches):
-            keys, first, n = np.unique(_hashed(words, hashes), return_index=True, return_counts=True)
-            kept = keys != 0
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * int(kept.sum()), pa.string()), pa.array(keys[kept].view(np.int64)),
-                 pa.array([words[i] for i in first[kept]], pa.binary()).cast(pa.string()), pa.array(n[kept])],
-                names=["lang", "key", "word", "n"])
-
-    return (texts.mapInArrow(count, "lang string, key bigint, word string, n bigint")
-            .groupBy("lang", "key", "word").agg(F.sum("n").alias("n")))
+    yield from ((lang, np.concatenate(parts)) for lang, parts in waiting.items())
 
 
 def _bits(parts: Sequence[np.ndarray]) -> np.ndarray:
@@ -158,10 +176,9 @@ def merged_stripes(texts: DataFrame, frequent: np.ndarray, hot_words: np.ndarray
     that begin with ``hot_words`` alone are merged in parts.
     """
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for lang, words in _chunks(batches):
+        for lang, hashes in _chunks(batches):
             # Places of words among the distinct ones are exact and short enough to combine.
-            keys, values = np.unique(_hashed(words, hashes), return_inverse=True)
+            keys, values = np.unique(hashes, return_inverse=True)
             n = len(values) - span + 1
             if n <= 0:
                 continue
@@ -208,20 +225,21 @@ def collocations(documents: DataFrame, min_count: int = MIN_COUNT, subsumed_perc
     """
     shared_root(documents.sparkSession)
     texts = documents.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
-    words = count_words(texts).checkpoint()
-    tokens = words.groupBy("lang").agg(F.sum("n").alias("n")).checkpoint()
-    common = words.where(F.col("n") >= min_count)
+    words = count_words(texts).where(F.col("word").isNull() | (F.col("n") >= min_count)).checkpoint()
+    tokens = words.where(F.col("word").isNull()).select("lang", "n")
+    common = _with_keys(words.where(F.col("word").isNotNull())).checkpoint()
     total = tokens.agg(F.sum("n")).first()[0] or 0
-    hot = np.array([r.key for r in words.where(F.col("n") * HOT_ONE_IN >= total).select("key").distinct().collect()],
+    hot = np.array([r.key for r in common.where(F.col("n") * HOT_ONE_IN >= total).select("key").distinct().collect()],
                    np.int64).view(np.uint64)
 
     def frequent(span: int, sizes: Sequence[int], known: DataFrame) -> DataFrame:
         return merged_stripes(texts, frequent_filter(known), hot, span, sizes).where(F.col("n") >= min_count).checkpoint()
 
-    single = frequent(1, [1], common.select(F.array("key").alias("words")))
     whole = F.concat("prefix", F.array("next")).alias("words")
-    pairs = single.where(F.col("next") != TOTAL).select(whole)
-    entries = single.unionByName(frequent(2, range(2, MAX_WORDS), pairs))
+    single = frequent(1, [1], common.select(F.array("key").alias("words")))
+    triples = frequent(2, [2], single.where(F.col("next") != TOTAL).select(whole))
+    longest = frequent(3, range(3, MAX_WORDS), triples.where(F.col("next") != TOTAL).select(whole))
+    entries = single.unionByName(triples).unionByName(longest)
     parts = entries.where(F.col("next") == TOTAL).select("lang", F.col("prefix").alias("words"), F.col("n").alias("f"))
     phrases = entries.where(F.col("next") != TOTAL).select("lang", whole, F.col("n").alias("a"))
 
