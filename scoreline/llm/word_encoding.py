@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from scoreline.session import shared_root, table_path
+from scoreline.session import fresh_folder, table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Distinct words that every task holds, the most frequent first.
-HELD_WORDS = 600_000
+HELD_WORDS = 400_000
 _FLUSH = 500_000
 #: Ids from here on stand for words of a text that are still to be joined.
 _PENDING = np.uint32(2**31)
@@ -117,8 +117,10 @@ def encode_texts(documents: DataFrame, tokenizer_path: str, held_words: int = HE
     added.  A null or empty text has no ids.  Repeated rows stay.  Only ``doc_id`` and
     ``text`` are read.
     """
-    shared_root(documents.sparkSession)
-    words = encode_words(count_words(documents), load_tokenizer(tokenizer_path)).checkpoint()
+    spark = documents.sparkSession
+    table = fresh_folder(spark, "encoded-words")
+    encode_words(count_words(documents), load_tokenizer(tokenizer_path)).write.parquet(table)
+    words = spark.read.parquet(table)
     top = most_frequent(words, held_words).select("word", "ids").toArrow().combine_chunks()
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
