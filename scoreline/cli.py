@@ -37,6 +37,7 @@ QUERIES = {
     "auc_intervals": studies.auc_intervals,
     "select_runs": studies.select_runs,
     "outcome_delay": studies.outcome_delay,
+    "complete_scores": studies.complete_scores,
     "evaluate_runs": evaluation.evaluate_runs,
     "calibration_bins": evaluation.calibration_bins,
     "recalibrate_scores": evaluation.recalibrate_scores,

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreline.operators import delays, intervals, selection
+from scoreline.operators import completion, delays, intervals, selection
+from scoreline.operators.latest import pick_latest, valid_only
 from scoreline.plans.evaluation import labelled_scores
 from scoreline.sources.tables import Tables
 
@@ -27,6 +28,13 @@ def outcome_delay(spark: SparkSession, folder: str) -> DataFrame:
     return delays.outcome_delay(t.cases, t.outcomes)
 
 
+def complete_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every run's score for each public and private case, missing ones told from the other runs."""
+    t = Tables(spark, folder)
+    valid = valid_only(pick_latest(t.predictions)).select("run_id", "case_id", "score")
+    return completion.complete_scores(valid, t.cases)
+
+
 OUTCOME_DELAY_SQL = """
 WITH waits AS (
     SELECT c.split, o.case_id IS NOT NULL AS has_outcome,
