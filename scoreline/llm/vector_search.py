@@ -1,15 +1,18 @@
 """Exact top-k inner products over an impact-ordered index.
 
-Components are whole numbers.  The index of a block of vectors groups them into
-segments by the size of a component, its impact.  A block of queries reads the
-segments from the highest impact down and adds up partial scores.  What the
-unread segments can still add is bounded by the lengths of the two remainders.
-Reading stops once that bound proves that few vectors can be among the best k,
-and those are scored in full; without such a proof every segment is read.
+Components are whole numbers.  The index of a block of vectors has posting lists:
+for each level of impact (the size of a component, rounded to a few levels) and each
+dimension, the vectors with such a component.  Queries read the levels from the
+highest impact down and add up partial scores.  How far a partial score can be from
+the true one is bounded by the lengths of the query and of what is unread or rounded
+away of the vector.  That bound proves which vectors can still be among the best k.
+A query stops once scoring those in full costs less than reading on.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,12 +20,10 @@ from pyspark.sql import functions as F
 
 from scoreline.session import shared_root, table_path
 
-#: Least size of a component in each segment, from the highest impact down.
-IMPACTS = (48, 24, 12, 0)
+#: Levels of impact, in equal steps up to the largest component of a block.
+LEVELS = 16
 VECTOR_BLOCK = 8192
 QUERY_BLOCK = 1024
-#: A proof is worth using if it leaves at most this share of the block.
-POSSIBLE_SHARE = 0.02
 
 
 def whole_components(vector: Column, scale: int = 256) -> Column:
@@ -67,44 +68,64 @@ def _search_block(block: pd.DataFrame, k: int) -> pd.DataFrame:
     if queries.empty or vectors.empty:
         return pd.DataFrame({"query_row": [], "query_id": [], "vec_id": [], "score": []}, dtype="int64")
     vectors = vectors.sort_values("vec_id", na_position="last")
-    ask = np.stack(queries["components"].to_numpy()).astype(float)
-    have = np.stack(vectors["components"].to_numpy()).astype(float)
-    own = queries["row"].to_numpy()[:, None] == vectors["row"].to_numpy()
-
-    scores = np.zeros((len(ask), len(have)))
-    rest = have.copy()
-    possible = np.ones_like(own)
-    ask_length = np.sqrt((ask ** 2).sum(axis=1))[:, None]
-    for least in IMPACTS:
-        segment = np.where(np.abs(rest) >= least, rest, 0)
-        scores += ask @ segment.T
-        rest -= segment
-        if not rest.any():
-            break
-        slack = ask_length * np.sqrt((rest ** 2).sum(axis=1)) * (1 + 1e-9)
-        floor = _kth(np.where(own, -np.inf, scores - slack), k)
-        possible = scores + slack >= floor
-        if possible.mean() <= POSSIBLE_SHARE:
-            break
-    else:
-        possible = np.ones_like(own)
-
-    found = []
-    for i in range(len(ask)):
-        members = np.flatnonzero(possible[i] & ~own[i])
-        exact = scores[i, members] if not rest.any() else have[members] @ ask[i]
-        best = np.argsort(-exact, kind="stable")[:k]
-        found.append(pd.DataFrame({"query_row": queries["row"].iloc[i], "query_id": queries["vec_id"].iloc[i],
-                                   "vec_id": vectors["vec_id"].to_numpy()[members[best]],
-                                   "score": exact[best].astype("int64")}))
-    return pd.concat(found, ignore_index=True)
+    ask, have = np.stack(queries["components"].to_numpy()), np.stack(vectors["components"].to_numpy())
+    own = vectors["row"].to_numpy()[:, None] == queries["row"].to_numpy()
+    return pd.concat([
+        pd.DataFrame({"query_row": queries["row"].iloc[i], "query_id": queries["vec_id"].iloc[i],
+                      "vec_id": vectors["vec_id"].to_numpy()[members], "score": scores})
+        for i, members, scores, _ in search_by_impact(ask, have, own, k)], ignore_index=True)
+
+
+def impact_levels(vectors: np.ndarray) -> Iterator[tuple[list[tuple[int, float, np.ndarray]], np.ndarray]]:
+    """The index of a block, from the highest impact down.
+
+    Each level has its posting lists (dimension, impact, rows) and, for every vector, the
+    length of what the levels so far leave of it.
+    """
+    step = max(np.abs(vectors).max() / LEVELS, 1)
+    levels = np.minimum(np.abs(vectors) // step, LEVELS - 1)
+    rest = vectors.astype(float)
+    for level in range(LEVELS - 1, -1, -1):
+        postings = []
+        for impact in ((level + 0.5) * step, -(level + 0.5) * step):
+            here = (levels == level) & (vectors * impact > 0)
+            rest[here] -= impact
+            postings += [(d, impact, np.flatnonzero(here[:, d])) for d in np.flatnonzero(here.any(axis=0))]
+        yield postings, np.sqrt((rest ** 2).sum(axis=1))
+
+
+def search_by_impact(ask: np.ndarray, have: np.ndarray, own: np.ndarray, k: int
+                     ) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
+    """(query, rows, scores, levels read): the k best rows of ``have`` for each row of ``ask``.
+
+    ``own`` (vectors x queries) marks the pairs to leave out.  Equal scores keep the order of ``have``.
+    """
+    active = np.arange(len(ask))
+    scores = np.zeros((len(have), len(ask)))
+    unread = np.count_nonzero(have)
+    for read, (postings, rest) in enumerate(impact_levels(have), 1):
+        for dimension, impact, rows in postings:
+            scores[rows] += impact * ask[active, dimension]
+            unread -= len(rows)
+        slack = np.outer(rest, np.sqrt((ask[active].astype(float) ** 2).sum(axis=1))) * (1 + 1e-9) + 1e-6
+        floor = _kth(np.where(own[:, active], -np.inf, scores - slack), k)
+        possible = (scores + slack >= floor) & ~own[:, active]
+        stop = (possible.sum(axis=0) * have.shape[1] <= unread) | (read == LEVELS)
+        for column in np.flatnonzero(stop):
+            members = np.flatnonzero(possible[:, column])
+            exact = have[members] @ ask[active[column]]
+            best = np.argsort(-exact, kind="stable")[:k]
+            yield int(active[column]), members[best], exact[best], read
+        active, scores = active[~stop], scores[:, ~stop]
+        if not len(active):
+            return
 
 
 def _kth(values: np.ndarray, k: int) -> np.ndarray:
-    """The k-th largest value of each row, or minus infinity in shorter rows."""
-    if values.shape[1] < k:
-        return np.full((len(values), 1), -np.inf)
-    return np.partition(values, -k, axis=1)[:, [-k]]
+    """The k-th largest value of each column, or minus infinity if there are fewer."""
+    if len(values) < k:
+        return np.full(values.shape[1], -np.inf)
+    return np.partition(values, -k, axis=0)[-k]
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from scoreline.llm.language_id import Segments, _piece_hash, document_languages, fit_languages, identify_languages
 from scoreline.llm.piece_tokenizer import MODEL_FILE, PROBES, build_tokenizer, detokenize, tokenize
-from scoreline.llm.vector_search import top_matches, whole_components
+from scoreline.llm.vector_search import LEVELS, search_by_impact, top_matches, whole_components
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), MODEL_FILE)
 
@@ -97,3 +97,26 @@ def test_search_matches_every_product(spark):
             best = sorted((-int(q @ v), i) for other, (i, v) in enumerate(usable) if other != at)[:5]
             expected += [(query, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
     assert got == sorted(expected)
+
+
+def test_search_stops_early_only_on_proof():
+    dice = np.random.default_rng(6)
+    # A few large components decide most scores, as in sparse features.
+    have = dice.integers(-3, 4, (2000, 24)) + (dice.random((2000, 24)) < 0.1) * dice.integers(-200, 200, (2000, 24))
+    ask = have[::100]
+    own = np.arange(2000)[:, None] == np.arange(0, 2000, 100)
+    depths = []
+    for query, rows, scores, read in search_by_impact(ask, have, own, 5):
+        exact = have @ ask[query]
+        best = [i for i in np.argsort(-exact, kind="stable") if i != 100 * query][:5]
+        assert rows.tolist() == best and scores.tolist() == exact[best].tolist()
+        depths.append(read)
+    assert len(depths) == len(ask) and min(depths) < LEVELS
+
+
+def test_search_in_an_empty_table_and_with_clashing_columns(spark):
+    schema = "vec_id long, components array<long>, row string, width int, a int, b int"
+    table = spark.createDataFrame([(i, [i + 1, 2**28 + i], "x", 1, 2, 3) for i in range(3)], schema)
+    got = sorted(map(tuple, top_matches(table, F.col("vec_id") == 0).collect()))
+    assert got == [(0, 1, 2, 3 + 2**28 * (2**28 + 2)), (0, 2, 1, 2 + 2**28 * (2**28 + 1))]
+    assert top_matches(table.limit(0), F.col("vec_id") == 0).count() == 0
