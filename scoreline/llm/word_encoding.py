@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -144,6 +145,16 @@ def encode_texts(documents: DataFrame, tokenizer_path: str, held_words: int = HE
                 [batch["doc_id"], batch["text_hash"], pa.array(packed, pa.binary()), pa.array(sizes, pa.int64()),
                  pa.array(missing, pa.list_(pa.string()))], names=["doc_id", "text_hash", "packed", "size", "missing"])
 
+    def list_missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            missing = batch["missing"]
+            row = pa.compute.list_parent_indices(missing)
+            starts = missing.offsets.to_numpy()[:-1] - missing.offsets[0].as_py()
+            place = np.arange(len(row)) - starts[row.to_numpy()]
+            yield pa.RecordBatch.from_arrays(
+                [batch["text_hash"].take(row), batch["owner"].take(row), pa.array(place, pa.int32()), missing.flatten()],
+                names=["text_hash", "owner", "place", "word"])
+
     def put_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
@@ -161,15 +172,16 @@ def encode_texts(documents: DataFrame, tokenizer_path: str, held_words: int = HE
                 texts.append(ids)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.binary())], names=["doc_id", "ids"])
 
-    # Rows of one key have the same text, and so the same missing words.
+    # Rows of one key have the same text, and so the same missing words.  Both uses of the
+    # looked-up texts take all their columns, so Spark looks words up and shuffles texts once.
     key = ["text_hash", "owner"]
     texts = (documents.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("text_hash"))
              .mapInArrow(look_up, "doc_id bigint, text_hash bigint, packed binary, size bigint, missing array<string>")
              .withColumn("owner", F.coalesce("doc_id", F.lit(0))).repartition(*key))
-    rare = (texts.select(*key, F.posexplode("missing").alias("place", "word")).join(words.select("word", "ids"), "word")
+    rare = (texts.mapInArrow(list_missing, "text_hash bigint, owner bigint, place int, word string")
+            .join(words.select("word", "ids"), "word")
             .groupBy(*key).agg(F.collect_set(F.struct("place", "ids")).alias("joined")))
-    return (texts.join(rare, key, "left").select("doc_id", "packed", "size", "joined")
-            .mapInArrow(put_back, "doc_id bigint, ids binary"))
+    return texts.join(rare, key, "left").mapInArrow(put_back, "doc_id bigint, ids binary")
 
 
 def decode_ids(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
