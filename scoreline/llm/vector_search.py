@@ -101,18 +101,22 @@ def search_by_impact(ask: np.ndarray, have: np.ndarray, own: np.ndarray, k: int
     ``own`` (vectors x queries) marks the pairs to leave out.  Equal scores keep the order of ``have``.
     """
     active = np.arange(len(ask))
-    scores = np.zeros((len(have), len(ask)))
-    unread = np.count_nonzero(have)
+    scores = np.where(own, -np.inf, 0.0)
+    unread, tested = np.count_nonzero(have), np.inf
     for read, (postings, rest) in enumerate(impact_levels(have), 1):
         for dimension, impact, rows in postings:
             scores[rows] += impact * ask[active, dimension]
             unread -= len(rows)
+        # A test costs more than a level, so it waits until what is left has shrunk by half.
+        if 2 * (rest @ rest) > tested and read < LEVELS:
+            continue
+        tested = rest @ rest
         slack = np.outer(rest, np.sqrt((ask[active].astype(float) ** 2).sum(axis=1))) * (1 + 1e-9) + 1e-6
-        floor = _kth(np.where(own[:, active], -np.inf, scores - slack), k)
-        possible = (scores + slack >= floor) & ~own[:, active]
+        possible = scores + slack >= _kth(scores - slack, k)
         stop = (possible.sum(axis=0) * have.shape[1] <= unread) | (read == LEVELS)
         for column in np.flatnonzero(stop):
             members = np.flatnonzero(possible[:, column])
+            members = members[~own[members, active[column]]]
             exact = have[members] @ ask[active[column]]
             best = np.argsort(-exact, kind="stable")[:k]
             yield int(active[column]), members[best], exact[best], read
