@@ -24,6 +24,8 @@ from scoreline.session import shared_root, table_path
 LEVELS = 16
 VECTOR_BLOCK = 8192
 QUERY_BLOCK = 1024
+#: Queries that read the index together, few enough for their scores to stay in the processor's cache.
+QUERIES_AT_ONCE = 32
 
 
 def whole_components(vector: Column, scale: int = 256) -> Column:
@@ -100,10 +102,19 @@ def search_by_impact(ask: np.ndarray, have: np.ndarray, own: np.ndarray, k: int
 
     ``own`` (vectors x queries) marks the pairs to leave out.  Equal scores keep the order of ``have``.
     """
+    index = list(impact_levels(have))
+    for start in range(0, len(ask), QUERIES_AT_ONCE):
+        some = slice(start, start + QUERIES_AT_ONCE)
+        for query, *found in _search_index(index, ask[some], have, own[:, some], k):
+            yield start + query, *found
+
+
+def _search_index(index: list, ask: np.ndarray, have: np.ndarray, own: np.ndarray, k: int
+                  ) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
     active = np.arange(len(ask))
     scores = np.where(own, -np.inf, 0.0)
     unread, tested = np.count_nonzero(have), np.inf
-    for read, (postings, rest) in enumerate(impact_levels(have), 1):
+    for read, (postings, rest) in enumerate(index, 1):
         for dimension, impact, rows in postings:
             scores[rows] += impact * ask[active, dimension]
             unread -= len(rows)
