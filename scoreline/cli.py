@@ -38,6 +38,8 @@ QUERIES = {
     "select_runs": studies.select_runs,
     "outcome_delay": studies.outcome_delay,
     "complete_scores": studies.complete_scores,
+    "infer_outcomes": studies.infer_outcomes,
+    "judge_runs": studies.judge_runs,
     "evaluate_runs": evaluation.evaluate_runs,
     "calibration_bins": evaluation.calibration_bins,
     "recalibrate_scores": evaluation.recalibrate_scores,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreline.operators import completion, delays, intervals, selection
+from scoreline.operators import completion, delays, intervals, judging, selection
 from scoreline.operators.latest import pick_latest, valid_only
 from scoreline.plans.evaluation import labelled_scores
 from scoreline.sources.tables import Tables
@@ -35,6 +35,20 @@ def complete_scores(spark: SparkSession, folder: str) -> DataFrame:
     return completion.complete_scores(valid, t.cases)
 
 
+def infer_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """The probable outcome of every case that has none yet, from all runs' scores."""
+    t = Tables(spark, folder)
+    valid = valid_only(pick_latest(t.predictions)).select("run_id", "case_id", "score")
+    return judging.infer_outcomes(valid, t.outcomes, t.cases)
+
+
+def judge_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each run gives each grade of score to cases with outcome 1 and with outcome 0."""
+    t = Tables(spark, folder)
+    valid = valid_only(pick_latest(t.predictions)).select("run_id", "case_id", "score")
+    return judging.judge_runs(valid, t.outcomes, t.cases)
+
+
 OUTCOME_DELAY_SQL = """
 WITH waits AS (
     SELECT c.split, o.case_id IS NOT NULL AS has_outcome,
