@@ -111,15 +111,18 @@ def judge_runs(valid: DataFrame, outcomes: DataFrame, cases: DataFrame) -> DataF
 def _judged_cases(valid: DataFrame, outcomes: DataFrame, cases: DataFrame) -> tuple[DataFrame, Judges | None]:
     """Cases with their votes (run's place * GRADES + grade) and outcome, and the fitted judges."""
     shared_root(valid.sparkSession)
-    run_ids = [r.run_id for r in valid.select("run_id").distinct().orderBy("run_id").collect()]
     p = F.least(F.greatest("score", F.lit(CLIP)), F.lit(1 - CLIP))
     grade = F.least(F.floor(F.log(p / (1 - p)) / GRADE_WIDTH) - LOWEST_GRADE, F.lit(GRADES - 1))
-    run = F.array_position(F.array(*[F.lit(i).cast("bigint") for i in run_ids]), F.col("run_id").cast("bigint")) - 1
     # A case has at most one vote per run.
-    votes = valid.groupBy("case_id").agg(F.collect_list((run * GRADES + grade).cast("int")).alias("votes"))
+    vote = F.struct(F.col("run_id").cast("bigint").alias("run_id"), grade.alias("grade"))
+    votes = valid.groupBy("case_id").agg(F.collect_list(vote).alias("votes"))
     table = (cases.select("case_id").join(votes, "case_id", "left")
              .join(outcomes.select("case_id", (F.col("outcome") == 1).cast("double").alias("outcome")), "case_id", "left")
-             .select("case_id", "outcome", F.coalesce("votes", F.array().cast("array<int>")).alias("votes")).checkpoint())
+             .select("case_id", "outcome", "votes").checkpoint())
+    run_ids = [r.run_id for r in table.select(F.explode("votes.run_id").alias("run_id")).distinct().orderBy("run_id").collect()]
+    runs = F.array(*[F.lit(run) for run in run_ids]).cast("array<bigint>")
+    places = F.transform("votes", lambda v: ((F.array_position(runs, v.run_id) - 1) * GRADES + v.grade).cast("int"))
+    table = table.withColumn("votes", F.coalesce(places, F.array().cast("array<int>")))
     share = table.agg(F.avg("outcome")).first()[0]
     if share is None or share in (0, 1):
         return table, None
