@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scoreline.operators.latest import pick_latest
 from scoreline.streaming.changelog import append_batch
-from scoreline.streaming.scores import (current_scores_table, current_scores_updates,
+from scoreline.streaming.scores import (STATE_STORE, STORES, current_scores_table, current_scores_updates,
                                         hourly_counts_table, start_current_scores,
                                         start_hourly_counts)
 
@@ -125,3 +125,17 @@ def test_old_files_are_read(spark, scratch):
     start_current_scores(spark, landing, sink, ckpt).awaitTermination()
     want = pick_latest(spark.createDataFrame(rows, SCHEMA)).collect()
     assert _key(current_scores_table(spark, sink).collect(), COLS) == _key(want, COLS)
+
+
+def test_state_is_kept_on_disk_under_default_settings(spark, scratch):
+    before, default = spark.conf.get(STATE_STORE), f"{STORES}HDFSBackedStateStoreProvider"
+    _land(spark, _rows(), f"{scratch}/in", 1)
+    spark.conf.set(STATE_STORE, default)
+    try:
+        start_current_scores(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+        assert spark.conf.get(STATE_STORE) == default
+    finally:
+        spark.conf.set(STATE_STORE, before)
+    state = glob.glob(f"{scratch.removeprefix('file:')}/ckpt/state/0/*/*")
+    assert any(path.endswith((".zip", ".changelog")) for path in state)
+    assert not any(path.endswith(".delta") for path in state)
