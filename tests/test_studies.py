@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
-from scoreline.operators import intervals
+from scoreline.operators import intervals, selection
 from scoreline.operators.delays import outcome_delay
 from scoreline.operators.intervals import auc_intervals
 from scoreline.operators.selection import select_runs
@@ -70,6 +70,22 @@ def test_runs_are_chosen_greedily(spark):
     assert select_runs(one_sided).count() == select_runs(one_sided.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("bins", [4, 10_000])
+def test_only_runs_that_may_be_best_are_compared_exactly(spark, monkeypatch, bins):
+    dice = random.Random(4)
+    outcomes = [int(dice.random() < 0.3) for _ in range(150)]
+    rows = [(run, case, min(1.0, max(0.0, 0.3 * y + dice.gauss(0.3, noise))), y)
+            for run, noise in enumerate([0.1, 0.3, 0.5, 0.9, 0.9]) for case, y in enumerate(outcomes) if dice.random() < 0.6]
+    compared, exact = [], selection.binary_metrics
+    monkeypatch.setattr(selection, "BINS", bins)
+    monkeypatch.setattr(selection, "binary_metrics", lambda found, by: compared.append(
+        found.select("candidate").distinct().count()) or exact(found, by))
+    got = sorted(select_runs(spark.createDataFrame(rows, "run_id long, case_id long, score double, outcome int")).collect())
+    assert [r.run_id for r in got] == greedy(rows)
+    if bins > 4:
+        assert compared[0] == 1
+
+
 def test_waiting_cases_count_as_long_as_they_waited(spark):
     start = datetime(2026, 3, 1)
     cases = spark.createDataFrame([(i, "train" if i < 5 else "public", start) for i in range(6)],
