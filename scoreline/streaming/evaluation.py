@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scoreline.operators.evaluation import binary_metrics
-from scoreline.operators.latest import LATEST_COLUMNS, pick_latest, valid_only
+from scoreline.operators.latest import LATEST_COLUMNS, pick_latest, rank_key, valid_only
 from scoreline.streaming import MAX_FILE_AGE
 from scoreline.streaming.changelog import BATCH, append_batch, newest_per_key
 from scoreline.streaming.scores import CURRENT_SCHEMA, read_prediction_stream
@@ -26,7 +26,11 @@ METRICS_SCHEMA = ("run_id bigint, split string, n bigint, positives bigint, auc
 
 def current_metrics(spark: SparkSession, sink: str, cases: DataFrame) -> DataFrame:
     """AUC, log loss and Brier score per run and split over all logged rows."""
-    scores = valid_only(pick_latest(spark.read.schema(CURRENT_SCHEMA).parquet(f"{sink}/scores")))
+    # Dealt and sorted by case once, for the pick and for the joins.  Each batch logged a pair at most once.
+    logged = spark.read.schema(CURRENT_SCHEMA).parquet(f"{sink}/scores").repartition(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), "case_id")
+    best = logged.groupBy("case_id", "run_id").agg(F.max(rank_key()).alias("best"))
+    scores = valid_only(best.select("run_id", "case_id", "best.score"))
     outcomes = newest_per_key(spark, f"{sink}/outcomes", ["case_id"], OUTCOMES_SCHEMA)
     labelled = (scores.select("run_id", "case_id", "score").join(cases.select("case_id", "split"), "case_id")
                 .join(outcomes.select("case_id", "outcome"), "case_id"))

@@ -26,6 +26,33 @@ def test_auc_matches_all_pairs(spark):
         assert abs(got[g].auc - wins / (len(pos) * len(neg))) < 1e-12
 
 
+def test_auc_over_many_short_stretches(spark):
+    rng = random.Random(5)
+    # Made-up groups, one of them without a name; a task then reads its scores three at a time.
+    rows = [(g, rng.random(), int(rng.random() < 0.4)) for g in ("a", "b", None) for _ in range(90)]
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "3")
+    try:
+        got = {r.g: r.auc for r in binary_metrics(
+            spark.createDataFrame(rows, "g string, score double, outcome int"), ["g"]).collect()}
+    finally:
+        spark.conf.set(size, before)
+    for g in ("a", "b", None):
+        pos = [s for gg, s, y in rows if gg == g and y == 1]
+        neg = [s for gg, s, y in rows if gg == g and y == 0]
+        assert abs(got[g] - sum(p > q for p in pos for q in neg) / (len(pos) * len(neg))) < 1e-12
+
+
+def test_metrics_store_no_copy_of_the_scores(spark, monkeypatch):
+    def refuse(*_, **__):
+        raise AssertionError("the scores were stored")
+
+    rows = spark.createDataFrame([(1, 0.2, 0), (1, 0.7, 1)], "g long, score double, outcome int")
+    monkeypatch.setattr(type(rows), "checkpoint", refuse)
+    assert binary_metrics(rows, ["g"]).first().auc == 1.0
+
+
 def test_ranks_share_ties(spark):
     rows = [(1, c, s) for c, s in enumerate([0.5, 0.5, 0.1, 0.9, 0.5])] + [(2, 0, 0.3)]
     got = {(r.run_id, r.case_id): r for r in rank_within_run(
