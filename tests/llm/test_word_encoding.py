@@ -5,9 +5,11 @@ import random
 import struct
 import sys
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from scoreline.llm.packed import pack_numbers, unpack_numbers
 from scoreline.llm.word_encoding import TOKENIZER_FILE, decode_ids, encode_texts, load_tokenizer, split_words
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -51,3 +53,10 @@ def test_round_trip_of_odd_rows(spark, held):
 def test_unfit_tokenizers_are_refused():
     with pytest.raises(ValueError):
         load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def test_numbers_of_words_travel_in_few_bytes():
+    numbers = np.minimum(np.random.default_rng(4).zipf(1.3, 200_000), 60_000).astype(np.uint32)
+    packed = pack_numbers(numbers)
+    assert (unpack_numbers(packed) == numbers).all() and len(packed) < 2 * len(numbers)
+    assert len(unpack_numbers(pack_numbers(numbers[:0]))) == 0
