@@ -3,7 +3,8 @@
 Counts are kept as stripes: one associative counter per prefix, from each next word to
 how often it follows, with the prefix's own count under ``TOTAL``.  Every task
 builds stripes of its texts, and stripes of one prefix are merged entry by entry.
-They then hold all that a phrase needs: its count, those of its parts, and
+Stripes travel in blocks, each with those of many prefixes, so that rows do not become more
+numerous with every prefix that a larger corpus makes frequent.  Merged stripes hold all that a phrase needs: its count, those of its parts, and
 those of the longer phrases that contain it.
 
 A phrase is only as frequent as its least frequent part.  So words are counted
@@ -20,9 +21,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreline.llm.packed import pack, unpack
 from scoreline.llm.shingles import WordHashes, mix
 from scoreline.session import shared_root, table_path
 
@@ -39,6 +42,8 @@ PARTS = 64
 #: Frequent prefixes have only words that make up one in so many of all words.
 HOT_ONE_IN = 2000
 FILTER_BITS = 2**27
+#: A language has a block of stripes for so many of its words, up to ``_MANY_BLOCKS``, and more for every ``_LARGE_BLOCK`` words.
+_SMALL_BLOCK, _MANY_BLOCKS, _LARGE_BLOCK = 250_000, 1000, 4_000_000
 _CHUNK, _DISTINCT = 5_000_000, 500_000
 _BREAK = b"\xff"
 #: Maps A-Z to lower case, ends of pieces to a byte that UTF-8 never has, and tabs to spaces.
@@ -104,12 +109,17 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray
     yield from ((lang, np.concatenate(parts)) for lang, parts in waiting.items())
 
 
-def _bits(parts: Sequence[np.ndarray]) -> np.ndarray:
-    """Bit of each phrase, given its words' hashes place by place."""
+def _phrase_hashes(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """Hash of each phrase, given its words' hashes place by place."""
     value = np.zeros(len(parts[0]), np.uint64)
     for part in parts:
         value = mix(value + part)
-    return (value % np.uint64(FILTER_BITS)).astype(np.int64)
+    return value
+
+
+def _bits(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """Bit of each phrase, given its words' hashes place by place."""
+    return (_phrase_hashes(parts) % np.uint64(FILTER_BITS)).astype(np.int64)
 
 
 def frequent_filter(phrases: DataFrame) -> np.ndarray:
@@ -123,7 +133,7 @@ def frequent_filter(phrases: DataFrame) -> np.ndarray:
     found = (phrases.select("words").mapInArrow(places, "bit bigint")
              .groupBy(F.expr("bit div 32768").alias("block")).agg(F.expr("bitmap_construct_agg(bit % 32768)").alias("bits")))
     bitmap = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
-    for block, bits in found.toLocalIterator():
+    for block, bits in found.collect():
         bitmap[block] = np.frombuffer(bits, np.uint8)
     return bitmap.ravel()
 
@@ -133,8 +143,8 @@ def _is_set(bitmap: np.ndarray, bits: np.ndarray) -> np.ndarray:
 
 
 def _stripes_of(lang: str, keys: np.ndarray, values: np.ndarray, good: np.ndarray, hot: np.ndarray,
-                size: int, span: int) -> pa.RecordBatch:
-    """The stripes of all prefixes of ``size`` words in a row of words.
+                size: int, span: int, blocks: int) -> pa.RecordBatch:
+    """The stripes of all prefixes of ``size`` words in a row of words, dealt into ``blocks``.
 
     ``values`` are places in ``keys``; ``good`` tells where ``span`` frequent words begin.
     """
@@ -151,27 +161,24 @@ def _stripes_of(lang: str, keys: np.ndarray, values: np.ndarray, good: np.ndarra
     entry, first, count = np.unique(entry, return_index=True, return_counts=True)
     is_total = first < len(at)
     at = np.concatenate([at, at[goes_on]])[first]
-    words = np.column_stack([values[at + i] for i in range(size)])
-    after = np.where(is_total, TOTAL, keys[values[np.where(is_total, at, at + size)]].view(np.int64))
-    part = np.where(hot[words].all(axis=1) & ~is_total, after % PARTS, 0)
-    prefix = entry // (len(keys) + 1)
-    order = np.lexsort((part, prefix))
-    stripe = prefix[order] * PARTS + part[order]
-    starts = np.flatnonzero(np.concatenate([[True], stripe[1:] != stripe[:-1]])[:len(order)])
-    ends = pa.array(np.append(starts, len(order)), pa.int32())
-    words = keys[words[order[starts]]].view(np.int64)
+    words = [values[at + i] for i in range(size)]
+    after = np.where(is_total, np.uint64(TOTAL), keys[values[np.where(is_total, at, at + size)]])
+    part = np.where(np.all([hot[word] for word in words], axis=0) & ~is_total, after % np.uint64(PARTS), np.uint64(0))
+    columns = np.stack([*(keys[word] for word in words), after, count.astype(np.uint64)])
+    block = (mix(_phrase_hashes(columns[:size]) + part) % np.uint64(blocks)).astype(np.int32)
+    order = np.argsort(block, kind="stable")
+    found, starts = np.unique(block[order], return_index=True)
+    stripes = [pack(columns[:, places].tobytes()) for places in np.split(order, starts[1:])] if len(found) else []
     return pa.RecordBatch.from_arrays(
-        [pa.array([lang] * len(starts), pa.string()),
-         pa.ListArray.from_arrays(pa.array(np.arange(len(starts) + 1) * size, pa.int32()), pa.array(words.ravel(), pa.int64())),
-         pa.array(part[order[starts]], pa.int32()), pa.ListArray.from_arrays(ends, pa.array(after[order], pa.int64())),
-         pa.ListArray.from_arrays(ends, pa.array(count[order], pa.int64()))], names=["lang", "prefix", "part", "next", "n"])
+        [pa.array([lang] * len(found), pa.string()), pa.array([size] * len(found), pa.int32()), pa.array(found),
+         pa.array(stripes, pa.binary())], names=["lang", "size", "block", "stripes"])
 
 
 def merged_stripes(texts: DataFrame, frequent: np.ndarray, hot_words: np.ndarray, span: int,
-                   sizes: Sequence[int]) -> DataFrame:
-    """(lang, prefix, next, n): the entries of all stripes with prefixes of ``sizes`` words.
+                   sizes: Sequence[int], tokens: dict[str, int], min_count: int) -> DataFrame:
+    """(lang, prefix, next, n): entries with at least ``min_count`` of all stripes with prefixes of ``sizes`` words.
 
-    Only phrases whose every ``span`` words in a row are in the bitmap ``frequent``
+    ``tokens`` has the number of words of each language.  Only phrases whose every ``span`` words in a row are in the bitmap ``frequent``
     are counted.  ``next`` is ``TOTAL`` for the count of the prefix itself.  Stripes
     that begin with ``hot_words`` alone are merged in parts.
     """
@@ -185,14 +192,24 @@ def merged_stripes(texts: DataFrame, frequent: np.ndarray, hot_words: np.ndarray
             runs = [keys[values[i:i + n]] for i in range(span)]
             good = _is_set(frequent, _bits(runs)) & np.all([run != 0 for run in runs], axis=0)
             hot = np.isin(keys, hot_words)
+            blocks = 1 + min(tokens[lang] // _SMALL_BLOCK, _MANY_BLOCKS) + tokens[lang] // _LARGE_BLOCK
             for size in sizes:
-                yield _stripes_of(lang, keys, values, good, hot, size, span)
+                yield _stripes_of(lang, keys, values, good, hot, size, span, blocks)
+
+    def merge(group: pa.Table) -> pa.Table:
+        lang, size = group["lang"][0].as_py(), group["size"][0].as_py()
+        columns = np.concatenate([np.frombuffer(unpack(stripes.as_py()), np.int64).reshape(size + 2, -1)
+                                  for stripes in group["stripes"]], axis=1)
+        phrase = [f"word{i}" for i in range(size + 1)]
+        entries = pa.table([*columns], names=[*phrase, "n"]).group_by(phrase, use_threads=False).aggregate([("n", "sum")])
+        entries = entries.filter(pc.field("n_sum") >= min_count)
+        prefix = np.column_stack([entries[word].to_numpy() for word in phrase[:size]])
+        return pa.table({"lang": pa.array([lang] * len(prefix), pa.string()),
+                         "prefix": pa.ListArray.from_arrays(pa.array(np.arange(len(prefix) + 1) * size, pa.int32()), prefix.ravel()),
+                         "next": entries[phrase[size]], "n": entries["n_sum"]})
 
-    return (texts.mapInArrow(build, "lang string, prefix array<bigint>, part int, next array<bigint>, n array<bigint>")
-            .repartition("lang", "prefix", "part")
-            .select("lang", "prefix", "part", F.explode(F.arrays_zip("next", "n")).alias("entry"))
-            .groupBy("lang", "prefix", "part", F.col("entry.next").alias("next")).agg(F.sum("entry.n").alias("n"))
-            .drop("part"))
+    return (texts.mapInArrow(build, "lang string, size int, block int, stripes binary").groupBy("lang", "size", "block")
+            .applyInArrow(merge, "lang string, prefix array<bigint>, next bigint, n bigint"))
 
 
 def _scored(phrases: DataFrame, parts: DataFrame, tokens: DataFrame) -> DataFrame:
@@ -228,12 +245,13 @@ def collocations(documents: DataFrame, min_count: int = MIN_COUNT, subsumed_perc
     words = count_words(texts).where(F.col("word").isNull() | (F.col("n") >= min_count)).checkpoint()
     tokens = words.where(F.col("word").isNull()).select("lang", "n")
     common = _with_keys(words.where(F.col("word").isNotNull())).checkpoint()
-    total = tokens.agg(F.sum("n")).first()[0] or 0
+    in_language = {lang: n for lang, n in tokens.collect()}
+    total = sum(in_language.values())
     hot = np.array([r.key for r in common.where(F.col("n") * HOT_ONE_IN >= total).select("key").distinct().collect()],
                    np.int64).view(np.uint64)
 
     def frequent(span: int, sizes: Sequence[int], known: DataFrame) -> DataFrame:
-        return merged_stripes(texts, frequent_filter(known), hot, span, sizes).where(F.col("n") >= min_count).checkpoint()
+        return merged_stripes(texts, frequent_filter(known), hot, span, sizes, in_language, min_count).checkpoint()
 
     whole = F.concat("prefix", F.array("next")).alias("words")
     single = frequent(1, [1], common.select(F.array("key").alias("words")))

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from scoreline.llm import collocations as module
@@ -54,3 +55,12 @@ def test_matches_direct_counting(spark, monkeypatch, percent, top, hot):
 
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_rows_of_stripes_do_not_grow_with_frequent_words():
+    def rows(words):
+        values = np.random.default_rng(5).integers(0, words, 50_000)
+        keys = np.arange(1, words + 1, dtype=np.uint64)
+        return module._stripes_of("en", keys, values, np.ones(len(values), bool), np.zeros(words, bool), 1, 1, 30).num_rows
+
+    assert rows(100) <= rows(5000) <= 30
