@@ -28,7 +28,7 @@ from scoreline.session import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Words of the texts that travel together.
-BLOCK_WORDS = 500_000
+BLOCK_WORDS = 1_000_000
 #: Words whose ids a task remembers before it starts afresh.
 _KNOWN_WORDS = 1_000_000
 #: Stands between words; UTF-8 never has this byte.
