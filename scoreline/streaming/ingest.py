ingest_submissions: check each file once and write rows without a shuffle

Symptom: Each micro-batch worked out its file checks twice, and shuffled and sorted all its parsed rows only to leave out files with a bad header.
Evidence: On ten times sf0.1, this join shuffled 1.6 million rows. The lines were also cached with two copies of their text, though only unusable lines are written out as text.
Fix: File checks are computed once per micro-batch and broadcast to the rows, up to 500,000 files; beyond that Spark picks the join. The cache holds the text of unusable lines only.
Effect: at 1 GB of input CPU 759 -> 773 s, shuffle 1.12 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 7.33 -> 2.70 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 2771 -> 3195 s, shuffle 6.83 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 45.23 -> 16.34 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 722 -> 845 s, shuffle 1.12 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 7.33 -> 2.70 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scoreline.functions.lines import REASON_BAD_HEADER, classify_lines, ends_in_cr
 from scoreline.functions.scores import count_if
+from scoreline.operators.sizing import DEFAULT_MAX_ROWS, materialize_and_count
 from scoreline.sources.score_csv import number_text_lines, with_origin
 from scoreline.streaming import MAX_FILE_AGE
 from scoreline.streaming.changelog import append_batch, distinct_rows
@@ -41,21 +42,25 @@ FILE_SCHEMA = ("submission_id bigint, file_name string, header_ok boolean, crlf
 
 
 def process_batch(batch: DataFrame, root: str, batch_id: int) -> None:
-    lines = classify_lines(number_text_lines(batch)).persist()
+    reason = F.when(F.col("is_header") & ~F.col("header_ok"), F.lit(REASON_BAD_HEADER)).otherwise(F.col("reason"))
+    # Three outputs read these lines, but only the quarantine needs text, and only that of unusable lines.
+    lines = classify_lines(number_text_lines(batch)).select(
+        *ROW_COLUMNS, "header_ok", "is_data", ends_in_cr("line").alias("crlf"), reason.alias("reason"),
+        F.when(reason.isNotNull(), F.col("line")).alias("line")).persist()
     try:
-        files = lines.groupBy(*FILE).agg(
+        # One row per file, so the good ones are sent to the rows and the rows need no shuffle.
+        files, n_files = materialize_and_count(lines.groupBy(*FILE).agg(
             F.coalesce(F.bool_or("header_ok"), F.lit(False)).alias("header_ok"),
-            F.bool_and(ends_in_cr("line")).alias("crlf"),
+            F.bool_and("crlf").alias("crlf"),
             count_if(F.col("is_data")).alias("data_lines"),
-            count_if(F.col("reason").isNotNull()).alias("bad_lines"),
-        )
+            count_if(F.col("is_data") & F.col("reason").isNotNull()).alias("bad_lines"),
+        ))
         good = files.where(F.col("header_ok")).select(*FILE)
+        if n_files <= DEFAULT_MAX_ROWS:
+            good = F.broadcast(good)
         rows = lines.where(F.col("is_data") & F.col("reason").isNull()).join(
             good, list(FILE), "left_semi").select(*ROW_COLUMNS)
-        reason = F.when(F.col("is_header") & ~F.col("header_ok"), F.lit(REASON_BAD_HEADER)).otherwise(
-            F.col("reason"))
-        bad = lines.select(*FILE, "line_no", "line", reason.alias("reason")).where(
-            F.col("reason").isNotNull())
+        bad = lines.where(F.col("reason").isNotNull()).select(*FILE, "line_no", "line", "reason")
         append_batch(files, f"{root}/files", batch_id)
         append_batch(bad, f"{root}/quarantine", batch_id)
         append_batch(rows, f"{root}/rows", batch_id)

@@ -7,6 +7,8 @@ import time
 from pyspark.sql import functions as F
 
 from scoreline.operators.submissions import parsed_rows, quarantine, validate_files
+from scoreline.sources.score_csv import with_origin
+from scoreline.streaming import ingest
 from scoreline.streaming.ingest import file_checks, ingested_rows, quarantined_lines, start_ingest
 
 # Made-up uploads: a clean CRLF file, an LF file with a trailing empty line, a file
@@ -74,3 +76,36 @@ def test_old_files_are_read_and_clean_uploads_leave_an_empty_quarantine(spark, s
     start_ingest(spark, landing, root, ckpt).awaitTermination()
     assert {r.case_id for r in ingested_rows(spark, root).collect()} == {1, 2, 3, 4}
     assert quarantined_lines(spark, root).count() == 0
+
+
+def test_rows_of_a_micro_batch_are_written_without_a_shuffle(spark, scratch, monkeypatch):
+    _land(scratch, UPLOADS)
+    plans = {}
+
+    def keep_plan(df, path, batch_id):
+        plans[path] = df._jdf.queryExecution().executedPlan().toString()
+
+    monkeypatch.setattr(ingest, "append_batch", keep_plan)
+    landed = spark.read.schema(ingest.LANDING_SCHEMA).option("lineSep", "\n").text(f"{scratch}/landing")
+    ingest.process_batch(with_origin(landed), "tables", 0)
+    assert set(plans) == {"tables/files", "tables/quarantine", "tables/rows"}
+    assert "hashpartitioning" not in plans["tables/rows"]
+
+
+def test_uploads_without_an_id_and_files_in_two_parts(spark, scratch):
+    # Made-up uploads: one without a submission id, and one whose second part has no header.
+    folder = f"{scratch.removeprefix('file:')}/landing"
+    for place, data in {"submission_id=__HIVE_DEFAULT_PARTITION__/file_name=a.csv/part-00000.txt": "case_id,score\n1,0.5\n2,x\n",
+                        "submission_id=7/file_name=a.csv/part-00000.txt": "case_id,score\n1,0.5\n2,0.25\n",
+                        "submission_id=7/file_name=a.csv/part-00001.txt": "3,0.5\n2,0.25\n\n"}.items():
+        os.makedirs(os.path.dirname(f"{folder}/{place}"), exist_ok=True)
+        with open(f"{folder}/{place}", "w") as f:
+            f.write(data)
+    root = f"{scratch}/tables"
+    start_ingest(spark, f"{scratch}/landing", root, f"{scratch}/ckpt").awaitTermination()
+    assert sorted(map(tuple, ingested_rows(spark, root).collect())) == [
+        (7, "a.csv", 2, 1, 0.5), (7, "a.csv", 2, 2, 0.25), (7, "a.csv", 3, 2, 0.25)]
+    assert {tuple(r) for r in quarantined_lines(spark, root).collect()} == {
+        (None, "a.csv", 3, "2,x", "bad_score"), (7, "a.csv", 1, "3,0.5", "bad_header")}
+    assert {tuple(r) for r in file_checks(spark, root).collect()} == {
+        (None, "a.csv", True, False, 2, 1), (7, "a.csv", True, False, 3, 0)}
